@@ -23,7 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONG_SCHEMA = "request_id bigint, term string, obs_date date, score double, fetched_at timestamp_ntz"
+from trendmatch.session import ship_package
+
+LONG_SCHEMA = "geo string, request_id bigint, term string, obs_date date, score double, fetched_at timestamp_ntz"
 CALL_LOG_SCHEMA = ("request_id bigint, attempt int, outcome string, http_status int, wait_s double, "
                    "called_at timestamp_ntz")
 
@@ -40,7 +42,7 @@ class TableProvider:
                 .withColumn("_term", F.lower("term")))
         asked = requests.select(F.col("term").alias("_term"), F.col("request_id").alias("_asked_in"))
         return rows.join(asked, "_term").select(
-            F.col("request_id"), F.col("_term").alias("term"), "obs_date", "score", "fetched_at")
+            "geo", F.col("request_id"), F.col("_term").alias("term"), "obs_date", "score", "fetched_at")
 
 
 class RateLimited(Exception):
@@ -67,7 +69,7 @@ class LiveProvider:
         self.client_factory, self.tries, self.concurrency = client_factory, tries, concurrency
         self.sleep, self.seed, self.pause_s = sleep, seed, pause_s
 
-    def _call_partition(self, run_date: dt.date, geo: str, days: int):
+    def _call_partition(self, run_date: dt.date, days: int):
         factory, tries, sleep, seed, pause = self.client_factory, self.tries, self.sleep, self.seed, self.pause_s
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,7 +82,7 @@ class LiveProvider:
                     terms = list(req["terms"])
                     for attempt in range(1, tries + 1):
                         try:
-                            frame = client.interest(terms, start, run_date, geo)
+                            frame = client.interest(terms, start, run_date, req["geo"])
                         except RateLimited:
                             sleep(backoff_wait(attempt, rng))
                             continue
@@ -88,19 +90,25 @@ class LiveProvider:
                             frame = None
                         if frame is not None and len(frame):
                             frame = frame.drop(columns=["isPartial"], errors="ignore")
-                            now = dt.datetime.utcnow().replace(microsecond=0)
+                            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
                             long = frame.melt(id_vars="date", var_name="term", value_name="score")
                             long["request_id"] = req["request_id"]
+                            long["geo"] = req["geo"]
                             long["obs_date"] = pd.to_datetime(long["date"]).dt.date
                             long["fetched_at"] = now
-                            out.append(long[["request_id", "term", "obs_date", "score", "fetched_at"]])
+                            long["score"] = pd.to_numeric(long["score"], errors="coerce").astype("float64")
+                            out.append(long[["geo", "request_id", "term", "obs_date", "score", "fetched_at"]])
                         break
                     sleep(pause)
                 if out:
                     yield pd.concat(out, ignore_index=True)
         return run
 
-    def fetch(self, requests: DataFrame, run_date: dt.date, geo: str, days: int = 1) -> DataFrame:
-        grouped = (requests.groupBy("request_id").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-                   .repartition(self.concurrency))
-        return grouped.mapInPandas(self._call_partition(run_date, geo, days), LONG_SCHEMA)
+    def fetch(self, requests: DataFrame, run_date: dt.date, geo: str | None = None, days: int = 1) -> DataFrame:
+        """Requests (request_id, term[, geo]) → long rows; at most 5 terms per request."""
+        if "geo" not in requests.columns:
+            requests = requests.withColumn("geo", F.lit(geo))
+        grouped = (requests.groupBy("geo", "request_id").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+                   .where(F.size("terms") <= 5).repartition(self.concurrency))
+        ship_package(requests.sparkSession)
+        return grouped.mapInPandas(self._call_partition(run_date, days), LONG_SCHEMA)

@@ -128,3 +128,29 @@ def retry_failed_batches(keyword_replies: DataFrame, rounds: int = 3) -> DataFra
     return (batches.join(settled, "batch_start", "left")
             .select("batch_start", F.col("_s.attempt").cast("int").alias("settled_round"),
                     F.coalesce(F.col("_s.lines"), F.lit(0)).cast("bigint").alias("lines_mapped")))
+
+
+def pending_prompts(pending: DataFrame) -> DataFrame:
+    """Prompt bodies for renumbered pending lines (batch_id, pos, short_description).
+
+    The batch id stands in for the batch start, so answers are mapped back
+    by (batch_id, pos) rather than by row_ord arithmetic.
+    """
+    line = F.concat(F.col("pos").cast("string"), F.lit(": "), F.coalesce(F.col("short_description"), F.lit("nan")))
+    body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", line.alias("_l")))),
+                                    lambda x: x["_l"]), "\n")
+    return (pending.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).cast("int").alias("n"), body.alias("input_text"))
+            .select(F.lit(None).cast("date").alias("feed_date"), F.col("batch_id").alias("first_row_ord"),
+                    "n", "input_text"))
+
+
+def map_pending_answers(replies: DataFrame, pending: DataFrame) -> DataFrame:
+    """Keywords for pending lines from answers to ``pending_prompts`` (batch_start = batch_id)."""
+    chosen = chosen_answers(replies).withColumn("_batch_id", F.col("batch_start")).withColumn("batch_start", F.lit(0))
+    entries = reply_entries(chosen, keep=["reply_id", "_batch_id"])
+    best = F.max(F.struct("entry_pos", "reply_id", "seo_keyword"))
+    by_pos = (entries.withColumn("pos", (F.col("row_ord") + 1).cast("int"))
+              .groupBy("_batch_id", "pos").agg(best.alias("_m")))
+    return (pending.join(by_pos, (pending["batch_id"] == by_pos["_batch_id"]) & (pending["pos"] == by_pos["pos"]))
+            .select("row_ord", F.col("_m.seo_keyword").alias("seo_keyword")))
