@@ -76,7 +76,7 @@ def variant_as_string(v: Column) -> Column:
 
 def last_value_of_key(entries: Column, key: str) -> Column:
     """Value of the last entry named ``key`` in an array of map entries (JSON's last-wins rule)."""
-    return F.element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), -1)["value"]
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
 
 
 def last_entries(entries: Column) -> Column:
