@@ -50,8 +50,9 @@ def fetch_with_backoff(spark: SparkSession, root: str, client_factory: Callable[
     """Fetch one run's selected terms for every active market from a live provider.
 
     Requests hold at most 5 terms; rate-limited calls are retried up to
-    ``tries`` times, waiting 10 × attempt plus 0–5 seconds.  Answers are
-    recorded once and the stored rows returned.
+    ``tries`` times, waiting 10 × attempt plus 0–5 seconds.  Answers and the
+    log of every call are recorded once (``interest_scores`` and
+    ``provider_calls`` under the output folder); the stored answers are returned.
     """
     snap = snapshots(spark, root)
     if run_date is None:
@@ -62,10 +63,11 @@ def fetch_with_backoff(spark: SparkSession, root: str, client_factory: Callable[
     geos = sorted(r["geo"] for r in read_table(spark, root, "markets").where(F.col("active")).select("geo").collect())
     asked = requests.withColumn("geo", F.explode(F.array(*[F.lit(g) for g in geos]))) if geos else requests.limit(0)
     provider = LiveProvider(client_factory, tries=tries, concurrency=concurrency, sleep=sleep, seed=seed)
-    fetched = provider.fetch(asked.select("geo", "request_id", "term"), day, days=days)
+    fetched, calls = provider.fetch_logged(asked.select("geo", "request_id", "term"), day, days=days)
     path = out or work_dir(spark, "provider_answers")
-    fetched.withColumn("run_date", F.lit(day)).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    calls.write.mode("append").parquet(os.path.join(path, "provider_calls"))
+    fetched.withColumn("run_date", F.lit(day)).write.mode("append").parquet(os.path.join(path, "interest_scores"))
+    return spark.read.parquet(os.path.join(path, "interest_scores"))
 
 
 def bulk_index_documents(spark: SparkSession, root: str, client_factory: Callable[[], object] | None = None,
