@@ -190,3 +190,38 @@ def match_products(catalog: pd.DataFrame, scores: list, run_date, geo):
 
 def none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+def clean_tokens(cell):
+    """(pos, term) pieces of the cleaned form: brackets/apostrophes deleted, stripped, lower-cased."""
+    if cell is None:
+        return []
+    pieces = cell.translate({ord("["): None, ord("]"): None, ord("'"): None}).split(",")
+    return [(i + 1, p.strip().lower()) for i, p in enumerate(pieces) if p.strip()]
+
+
+def attempt_audit(replies: pd.DataFrame):
+    out = {}
+    best = chosen(replies).set_index("batch_start")
+    for b, grp in replies.groupby("batch_start"):
+        r = best.loc[b]
+        lines = {row for _, row, _ in reply_entries(r.reply, b, r.batch_rows)}
+        out[int(b)] = (int(grp.batch_rows.max()), int(grp.attempt.max()), len(grp), bool(lines), len(lines))
+    return out
+
+
+def retry_rounds(replies: pd.DataFrame, rounds: int = 3):
+    out = {}
+    for b, grp in replies.groupby("batch_start"):
+        settled = (None, 0)
+        for k in range(1, rounds + 1):
+            tries = grp[grp.attempt == k].sort_values(["received_at", "reply_id"])
+            if not len(tries):
+                continue
+            r = tries.iloc[-1]
+            lines = {row for _, row, _ in reply_entries(r.reply, int(b), int(r.batch_rows))}
+            if lines:
+                settled = (k, len(lines))
+                break
+        out[int(b)] = settled
+    return out

@@ -12,7 +12,7 @@ from trendmatch.plans.inputs import (DEFAULT_GEO, iso, latest_run_with_trends, p
 from trendmatch.plans.trends import match_main_terms_scores
 from trendmatch.session import work_dir
 from trendmatch.sinks.files import write_snapshot
-from trendmatch.sinks.upsert import Ledger, _exists
+from trendmatch.sinks.upsert import Ledger, has_table
 from trendmatch.sources import trend_files as tf
 from trendmatch.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
          .partitionBy("run_date", "geo").parquet(os.path.join(out, "rows")))
         ledger.record(pending)
     path = os.path.join(out, "rows")
-    if not _exists(spark, path):
+    if not has_table(spark, path):
         return spark.createDataFrame([], "geo string, name string, category string, seo_keyword string, "
                                          "matched_keyword string, trend_score bigint, date string")
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendmatch.operators import approx, provider, scores
 from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date
 from trendmatch.session import work_dir
-from trendmatch.sinks.upsert import Ledger, read_store, upsert
+from trendmatch.sinks.upsert import Ledger, has_table, read_store, upsert
 from trendmatch.sources.tables import read_table
 
 LATEST_COLUMNS = ["geo", "term", "obs_date", "trend_score", "fetched_at", "request_id"]
@@ -112,4 +112,7 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
         batch = clean.where(F.col("run_date").isin(group)).select(*LATEST_COLUMNS)
         upsert(batch, store + "/table", ["geo", "term", "obs_date"], ["fetched_at", "request_id"])
         ledger.record(spark.createDataFrame([(d,) for d in group], "run_date date"))
+    if not has_table(spark, store + "/table"):
+        return spark.createDataFrame([], "geo string, term string, obs_date date, trend_score bigint, "
+                                         "fetched_at timestamp_ntz, request_id bigint")
     return read_store(spark, store + "/table", LATEST_COLUMNS)

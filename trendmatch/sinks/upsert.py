@@ -47,7 +47,7 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order_cols: list[str],
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
-    if _exists(spark, path):
+    if has_table(spark, path):
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         merged = best_per_key(old.unionByName(incoming), keys + [BUCKET], order_cols)
     else:
@@ -58,8 +58,20 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order_cols: list[str],
     return len(touched)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """True once a write has committed data to ``path`` (an empty folder holds no table)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        return True
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def read_store(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    if not _exists(spark, path):
+    if not has_table(spark, path):
         raise FileNotFoundError(path)
     return spark.read.parquet(path).select(*columns)
 
@@ -71,7 +83,7 @@ class Ledger:
         self.spark, self.path, self.schema = spark, path, schema
 
     def done(self) -> DataFrame:
-        if _exists(self.spark, self.path):
+        if has_table(self.spark, self.path):
             return self.spark.read.schema(self.schema).parquet(self.path)
         return self.spark.createDataFrame([], self.schema)
 

@@ -80,25 +80,31 @@ def classify_trend_files(trend_files: DataFrame) -> DataFrame:
               .drop("_first", "_strict"))
 
 
-def _wide_rows(classified: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per (file, record, non-date field) of wide-layout files."""
-    rec = classified.where(F.col("layout") == WIDE).select(
-        *keep, F.posexplode("_records").alias("record_pos", "_rec"))
-    entries = F.map_entries("_rec")
-    rec = rec.select(
-        *keep, "record_pos",
-        _date_of(jsonx.last_value_of_key(entries, "date")).alias("date"),
-        F.explode(F.filter(jsonx.last_entries(entries), lambda e: e["key"] != "date")).alias("_e"))
-    return rec.select(*keep, "record_pos", "date", F.col("_e.key").alias("keyword"),
-                      jsonx.variant_as_bigint(F.col("_e.value")).alias("trend_score"))
-
-
-def _nested_rows(classified: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per entry of ``keywords_interest`` of nested-layout files."""
-    rows = classified.where(F.col("layout") == NESTED).select(
-        *keep, F.col("_date").alias("date"), F.explode(F.map_entries("_ki")).alias("_e"))
-    return rows.select(*keep, "date", F.col("_e.key").alias("keyword"),
-                       jsonx.variant_as_bigint(F.col("_e.value")).alias("trend_score"))
+def _wide_entries() -> Column:
+    """Per wide-layout file: array of (record_pos, date, keyword, trend_score), one per non-date field."""
+    def record_rows(rec, i):
+        entries = F.map_entries(rec)
+        day = _date_of(jsonx.last_value_of_key(entries, "date"))
+        fields = F.filter(jsonx.last_entries(entries), lambda e: e["key"] != "date")
+        return F.transform(fields, lambda e: F.struct(
+            i.alias("record_pos"), day.alias("date"), e["key"].alias("keyword"),
+            jsonx.variant_as_bigint(e["value"]).alias("trend_score")))
+    return F.flatten(F.transform("_records", record_rows))
+
+
+def _nested_entries() -> Column:
+    """Per nested-layout file: array of (record_pos 0, date, keyword, trend_score), one per score entry."""
+    return F.transform(F.map_entries("_ki"), lambda e: F.struct(
+        F.lit(0).alias("record_pos"), F.col("_date").alias("date"), e["key"].alias("keyword"),
+        jsonx.variant_as_bigint(e["value"]).alias("trend_score")))
+
+
+def _long_rows(classified: DataFrame, keep: list[str], layouts: tuple[str, ...] = (WIDE, NESTED)) -> DataFrame:
+    """One row per score entry of the given layouts, from a single pass over each file."""
+    entries = F.when((F.col("layout") == WIDE) & F.lit(WIDE in layouts), _wide_entries()) \
+        .when((F.col("layout") == NESTED) & F.lit(NESTED in layouts), _nested_entries())
+    rows = classified.select(*keep, F.explode(entries).alias("_e"))
+    return rows.select(*keep, "_e.record_pos", "_e.date", "_e.keyword", "_e.trend_score")
 
 
 def parse_trends_wide(trend_files: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def parse_trends_wide(trend_files: DataFrame) -> DataFrame:
 
     Columns: file_id, record_pos, date, keyword, trend_score.
     """
-    return _wide_rows(classify_trend_files(trend_files), ["file_id"])
+    return _long_rows(classify_trend_files(trend_files), ["file_id"], (WIDE,))
 
 
 def parse_trends_nested(trend_files: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def parse_trends_nested(trend_files: DataFrame) -> DataFrame:
 
     Columns: file_id, date, keyword, trend_score.
     """
-    return _nested_rows(classify_trend_files(trend_files), ["file_id"])
+    return _long_rows(classify_trend_files(trend_files), ["file_id"], (NESTED,)).drop("record_pos")
 
 
 def quarantine_bad_trend_files(trend_files: DataFrame) -> DataFrame:
@@ -142,7 +148,4 @@ def format_trends(trend_files: DataFrame) -> DataFrame:
     file gives no rows (see ``quarantine_bad_trend_files``).
     """
     classified = classify_trend_files(latest_trend_files(trend_files)).where(F.col("readable"))
-    keep = ["run_date", "geo"]
-    wide = _wide_rows(classified, keep).drop("record_pos")
-    nested = _nested_rows(classified, keep)
-    return wide.unionByName(nested).select("run_date", "geo", "date", "keyword", "trend_score")
+    return _long_rows(classified, ["run_date", "geo"]).select("run_date", "geo", "date", "keyword", "trend_score")

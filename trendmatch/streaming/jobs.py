@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendmatch.operators.enrich import merge_reply_mappings
 from trendmatch.session import work_dir
-from trendmatch.sinks.upsert import _exists, read_store, upsert
+from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import trend_files as tf
 from trendmatch.sources.tables import table_path
 
@@ -55,7 +55,7 @@ def run_stream_latest_interest(spark: SparkSession, root: str, out: str | None =
     stream_latest_interest(read_table_stream(spark, root, "interest_scores"),
                            os.path.join(out, "table"), os.path.join(out, "_checkpoint"))
     path = os.path.join(out, "table")
-    if not _exists(spark, path):
+    if not has_table(spark, path):
         return spark.createDataFrame([], "geo string, term string, obs_date date, trend_score bigint, "
                                          "fetched_at timestamp_ntz, request_id bigint")
     return read_store(spark, path, LATEST_COLUMNS)
@@ -77,7 +77,7 @@ def run_stream_reply_keywords(spark: SparkSession, root: str, out: str | None =
     stream = read_table_stream(spark, root, "keyword_replies")
     _run(stream.writeStream.foreachBatch(apply), os.path.join(out, "_checkpoint"))
     columns = [c for c in stream.columns]
-    if not _exists(spark, store):
+    if not has_table(spark, store):
         return spark.createDataFrame([], "row_ord bigint, seo_keyword string")
     return merge_reply_mappings(read_store(spark, store, columns))
 
@@ -129,6 +129,6 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
 
     stream = read_table_stream(spark, root, "trend_files")
     _run(stream.writeStream.foreachBatch(apply), os.path.join(out, "_checkpoint"))
-    if not _exists(spark, store):
+    if not has_table(spark, store):
         return spark.createDataFrame([], "run_date date, geo string, date date, keyword string, trend_score bigint")
     return tf.format_trends(read_store(spark, store, stream.columns))
