@@ -249,3 +249,20 @@ def test_estimates_stay_within_bounds(spark, root):
             assert t not in heavy
     for t, c in heavy.items():
         assert abs(c - counts[t]) <= 0.001 * total
+
+
+def test_category_match_rate(spark, root):
+    files = _pdf(root, "trend_files")
+    cat = _pdf(root, "catalog_snapshots")
+    scores_rows = ref.format_trends(files)
+    want = {}
+    runs = set(cat.run_date)
+    for day, geo in {(r, g) for r, g in zip(files.run_date, files.geo) if r in runs}:
+        keys = {kw.lower() for r, g, _, kw, s in scores_rows if r == day and g == geo and s is not None}
+        for p in cat[cat.run_date == day].itertuples():
+            k = (day.isoformat(), geo, ref.none(p.category))
+            prods, matched = want.get(k, (0, 0))
+            hit = any(t in keys for t in ref.raw_tokens(ref.none(p.seo_keyword)))
+            want[k] = (prods + 1, matched + int(hit))
+    got = {(r.date, r.geo, r.category): (r.products, r.matched) for r in matching.category_match_rate(spark, root).collect()}
+    assert got == want

@@ -39,3 +39,38 @@ def top_products_per_category(matches: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("date", "geo", "category").orderBy(F.desc("best_score"), F.asc_nulls_last("name"))
     return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("date", "geo", "category", F.col("rank").cast("int").alias("rank"), "name", "best_score"))
+
+
+def selected_term_coverage(selection: DataFrame, lookback_rows: DataFrame) -> DataFrame:
+    """Per (run_date, geo): how many of the run's selected terms got provider rows and scores.
+
+    ``selection``: (run_date, term) of each run; ``lookback_rows``: clean provider
+    rows inside each run's window (run_date, geo, term, trend_score).
+    """
+    asked = selection.groupBy("run_date").agg(F.count(F.lit(1)).alias("selected"))
+    got = (lookback_rows.join(selection.select("run_date", "term"), ["run_date", "term"])
+           .groupBy("run_date", "geo").agg(
+               F.countDistinct("term").alias("with_rows"),
+               F.countDistinct(F.when(F.col("trend_score").isNotNull(), F.col("term"))).alias("with_score")))
+    return (got.join(asked, "run_date")
+            .select("run_date", "geo", "selected", "with_rows", "with_score",
+                    (F.col("with_score") / F.col("selected")).alias("score_share")))
+
+
+def category_match_rate(catalog: DataFrame, matches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per (run date, geo, category): stored products, products with at least one match, and the share.
+
+    ``pairs`` lists the (run_date, geo) pairs to report; ``matches`` carries
+    run_date, geo and row_ord of matched product rows.
+    """
+    products = catalog.groupBy("run_date", "category").agg(F.count(F.lit(1)).alias("products"))
+    matched = (matches.select("run_date", "geo", "row_ord").distinct()
+               .join(catalog.select("run_date", "row_ord", "category"), ["run_date", "row_ord"])
+               .groupBy("run_date", "geo", "category").agg(F.count(F.lit(1)).alias("matched")))
+    base = pairs.join(products, "run_date")
+    joined = base.join(matched, (base["run_date"] == matched["run_date"]) & (base["geo"] == matched["geo"])
+                       & base["category"].eqNullSafe(matched["category"]), "left")
+    return joined.select(
+        F.date_format(base["run_date"], "yyyy-MM-dd").alias("date"), base["geo"], base["category"],
+        base["products"], F.coalesce(matched["matched"], F.lit(0)).alias("matched"),
+        (F.coalesce(matched["matched"], F.lit(0)) / base["products"]).alias("match_share"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.operators import matching, publish, reports, terms
-from trendmatch.plans.inputs import (DEFAULT_GEO, iso, latest_run_with_trends, parse_run_date, snapshots)
+from trendmatch.plans.inputs import (DEFAULT_GEO, iso, latest_run_with_scores, latest_run_with_trends,
+                                     parse_run_date, snapshots)
 from trendmatch.plans.trends import match_main_terms_scores
 from trendmatch.session import work_dir
 from trendmatch.sinks.files import write_snapshot
@@ -72,7 +73,6 @@ def products_without_match(spark: SparkSession, root: str, run_date=None, geo: s
 
 def match_main_terms(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_GEO) -> DataFrame:
     """Which products match a run's selected terms, scored from recorded provider answers; writes nothing."""
-    from trendmatch.plans.inputs import latest_run_with_scores
     day = parse_run_date(run_date) if run_date is not None else latest_run_with_scores(spark, root, geo)
     catalog = snapshots(spark, root).where(F.col("run_date") == F.lit(day))
     scores = match_main_terms_scores(spark, root, day, geo)
@@ -183,3 +183,11 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     stacked = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("n"))
                                   for s in stages]))
     return out.select("run_date", "geo", stacked.alias("_s")).select("run_date", "geo", "_s.stage", "_s.n")
+
+
+def category_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date, market and category: stored products and the share with at least one match."""
+    snap = snapshots(spark, root)
+    files = read_table(spark, root, "trend_files")
+    pairs = snap.select("run_date").distinct().join(files.select("run_date", "geo").distinct(), "run_date")
+    return reports.category_match_rate(snap, match_history(spark, root), pairs)

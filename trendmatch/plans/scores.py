@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmatch.operators import approx, provider, scores
-from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date
+from trendmatch.operators import approx, provider, reports, scores, terms
+from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date, snapshots
 from trendmatch.session import work_dir
 from trendmatch.sinks.upsert import Ledger, has_table, read_store, upsert
 from trendmatch.sources.tables import read_table
@@ -116,3 +116,9 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
         return spark.createDataFrame([], "geo string, term string, obs_date date, trend_score bigint, "
                                          "fetched_at timestamp_ntz, request_id bigint")
     return read_store(spark, store + "/table", LATEST_COLUMNS)
+
+
+def selected_term_coverage(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Per run and market: selected terms, how many got provider rows in the window, how many a score."""
+    selection = terms.select_search_terms(snapshots(spark, root)).select("run_date", "term")
+    return reports.selected_term_coverage(selection, scores.lookback_scores(clean_scores(spark, root), days))

@@ -43,7 +43,6 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order_cols: list[str],
     columns = batch.columns
     incoming = best_per_key(batch, keys, order_cols).select(*columns)
     incoming = incoming.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    incoming = incoming.checkpoint(eager=True)
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return 0
