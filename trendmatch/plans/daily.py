@@ -68,11 +68,7 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
         raise RuntimeError(f"no scores came back for run {day} and geo {geo}")
     raw_dir = os.path.join(out, "raw", "trends")
     write_text_partitioned(trends_json(scores), raw_dir, "json", ["geo", "run_date"])
-    raw = (spark.read.text(raw_dir, wholetext=True)
-           .select(F.xxhash64(F.input_file_name()).alias("file_id"), F.col("run_date").cast("date"), "geo",
-                   F.input_file_name().alias("path"), F.col("value").alias("body"),
-                   F.current_timestamp().cast("timestamp_ntz").alias("written_at")))
-    formatted = tf.format_trends(raw)
+    formatted = tf.format_trends(tf.read_trend_files(spark, raw_dir))
     formatted_path = write_snapshot(formatted.where(F.col("geo") == geo), out, f"formatted/trends/geo={geo}", iso(day))
     trends_long = spark.read.parquet(formatted_path).withColumn("run_date", F.lit(day))
     counts.append(("score_rows", trends_long.count()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.operators import matching, publish, reports, terms
@@ -42,9 +42,14 @@ def match_products(spark: SparkSession, root: str, run_date=None, geo: str = DEF
     run: the latest stored run with a trend file for ``geo``.
     """
     day = parse_run_date(run_date) if run_date is not None else latest_run_with_trends(spark, root, geo)
+    counted = Observation("matched")
     rows = match_rows(spark, root, day, geo).select(*matching.COMBINED_COLUMNS)
+    rows = rows.observe(counted, F.count(F.lit(1)).alias("matched_rows"))
     out = out or work_dir(spark, "combined")
     path = write_snapshot(rows.withColumn("run_date", F.lit(day)), out, f"combined/geo={geo}", iso(day))
+    spark.createDataFrame([(iso(day), geo, counted.get["matched_rows"])],
+                          "run_date string, geo string, matched_rows bigint") \
+        .write.mode("overwrite").json(os.path.join(out, "counts", f"geo={geo}", f"run_date={iso(day)}"))
     return spark.read.parquet(path).select(*matching.COMBINED_COLUMNS)
 
 

@@ -92,3 +92,29 @@ def prune_stale_documents(previous: DataFrame, current: DataFrame, run_date, cli
     """Delete the run's ids that the index holds (``previous``) but ``current`` no longer produces."""
     stale = search.stale_ids(previous, current, iso(parse_run_date(run_date)))
     return search.delete_documents(stale, client_factory, chunk_size).checkpoint(eager=True)
+
+
+def publish_matches(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_GEO,
+                    index: str = publish.DEFAULT_INDEX, client_factory: Callable[[], object] | None = None,
+                    out: str | None = None) -> DataFrame:
+    """Turn one run's matched rows into documents with stable ids, bulk-load them and report the count.
+
+    The documents are checkpointed first, so the load and the returned rows
+    are the same documents; equal ids replace earlier documents in the index.
+    The report (run date, market, index, documents, loaded) is stored under
+    ``out/report``.  Returns the documents.
+    """
+    out = out or work_dir(spark, "publish")
+    if client_factory is None:
+        folder = os.path.join(out, "bulk")
+
+        def client_factory():
+            return search.NdjsonFolderClient(folder)
+    docs = publish_documents(spark, root, run_date, geo, index).checkpoint(eager=True)
+    loaded = search.loaded_count(search.bulk_index(docs, client_factory))
+    day = docs.select(F.split("_id", "_")[0].alias("d")).first()
+    report = spark.createDataFrame(
+        [(day["d"] if day else None, geo, index, docs.count(), loaded)],
+        "run_date string, geo string, index string, documents bigint, loaded bigint")
+    report.write.mode("overwrite").json(os.path.join(out, "report"))
+    return docs

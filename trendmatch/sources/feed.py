@@ -32,10 +32,12 @@ def load_catalog_feed(products: DataFrame) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str, schema: str | None = None,
-                     null_tokens: bool = True) -> DataFrame:
+                     null_tokens: bool = True, infer_schema: bool = False) -> DataFrame:
     """Read a headed catalog CSV with quoted multi-line cells and doubled quotes.
 
-    Every column is text unless a schema is given.  Multi-line CSV cannot be
+    Every column is text unless a schema is given or ``infer_schema`` asks
+    Spark to infer types (an extra pass over the data).  With ``null_tokens``
+    the usual missing-value tokens become NULL.  Multi-line CSV cannot be
     split inside a file, so a large feed should arrive as many files.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
@@ -44,5 +46,7 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: str | None = None,
               .option("nullValue", None).option("emptyValue", ""))
     if schema:
         reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     return null_tokens_to_null(df) if null_tokens else df

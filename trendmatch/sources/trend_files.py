@@ -24,6 +24,20 @@ WIDE = "wide"
 NESTED = "nested"
 
 
+def read_trend_files(spark, path: str) -> DataFrame:
+    """Raw trend files under ``path`` (``.../geo=<geo>/run_date=<date>/<file>``) as trend-file rows.
+
+    Each file is read whole (JSON bodies span lines), so one file is one task;
+    file_id is a hash of the path and written_at the file's modification time.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("run_date").cast("date").alias("run_date"), F.col("geo").cast("string").alias("geo"),
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"))
+
+
 def _date_value_ok(v: Column) -> Column:
     return F.coalesce(
         (jsonx.variant_type(v) == "STRING") & is_iso_date_text(jsonx.variant_as_string(v)), F.lit(False))
