@@ -21,17 +21,22 @@ _MID = "__mid"
 
 
 def with_dense_index(df: DataFrame, order_by: list[Column | str], name: str = "line_no",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, keys_may_repeat: bool = False) -> DataFrame:
     """Add ``name``: 0..n-1 in ``order_by`` order, no gaps, no repeats.
 
     Rows equal on ``order_by`` receive consecutive numbers in an unspecified
     order among themselves.  The result does not depend on the input
-    partitioning.
+    partitioning.  With ``keys_may_repeat`` a row id is added as the last sort
+    key, so a run of equal keys can be split across partitions instead of
+    landing in one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if keys_may_repeat:
+        df = df.withColumn("__tie", F.monotonically_increasing_id())
+        order_cols = order_cols + [F.col("__tie")]
     ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
     ranged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     fixed = ranged.checkpoint(eager=True)
@@ -44,4 +49,4 @@ def with_dense_index(df: DataFrame, order_by: list[Column | str], name: str = "l
     offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
                              F.col(_PID) + 1)
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return fixed.withColumn(name, offset_of + local).drop(_PID, _MID)
+    return fixed.withColumn(name, offset_of + local).drop(_PID, _MID, "__tie")

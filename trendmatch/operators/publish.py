@@ -19,7 +19,7 @@ DEFAULT_INDEX = "product_trends"
 def search_documents(matches: DataFrame, run_date: str, index: str = DEFAULT_INDEX) -> DataFrame:
     """_index, _id and the document fields for one run's matched rows."""
     order = [F.col(c).asc_nulls_first() for c in DOC_COLUMNS[:5]]
-    numbered = with_dense_index(matches.select(*DOC_COLUMNS), order, "_pos")
+    numbered = with_dense_index(matches.select(*DOC_COLUMNS), order, "_pos", keys_may_repeat=True)
     return numbered.select(
         F.lit(index).alias("_index"),
         F.concat(F.lit(run_date), F.lit("_"), F.col("_pos").cast("string")).alias("_id"),

@@ -93,7 +93,7 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_interest_history(spark: SparkSession, root: str, store: str | None = None,
-                           runs_per_merge: int = 64) -> DataFrame:
+                           runs_per_merge: int = 128) -> DataFrame:
     """Merge each run's scores into a history table keyed by (geo, term, obs_date).
 
     Run dates are merged in order, ``runs_per_merge`` at a time, as keyed
