@@ -16,15 +16,15 @@ from trendmatch.operators.enrich import merge_reply_mappings
 from trendmatch.session import work_dir
 from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import trend_files as tf
-from trendmatch.sources.tables import table_path
 
 LATEST_COLUMNS = ["geo", "term", "obs_date", "trend_score", "fetched_at", "request_id"]
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table folder read as a stream of the files that land in it."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The files of one table that land in ``root`` (``<name>*.parquet``) read as a stream."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)
@@ -49,10 +49,11 @@ def stream_latest_interest(stream: DataFrame, store: str, checkpoint: str, trigg
     return _run(writer, checkpoint)
 
 
-def run_stream_latest_interest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_latest_interest(spark: SparkSession, root: str, out: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
     """Stream provider answers into the latest-score table and return it."""
     out = out or work_dir(spark, "stream_latest_interest")
-    stream_latest_interest(read_table_stream(spark, root, "interest_scores"),
+    stream_latest_interest(read_table_stream(spark, root, "interest_scores", max_files),
                            os.path.join(out, "table"), os.path.join(out, "_checkpoint"))
     path = os.path.join(out, "table")
     if not has_table(spark, path):
@@ -61,7 +62,8 @@ def run_stream_latest_interest(spark: SparkSession, root: str, out: str | None =
     return read_store(spark, path, LATEST_COLUMNS)
 
 
-def run_stream_reply_keywords(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_reply_keywords(spark: SparkSession, root: str, out: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """Keep each batch's chosen answer current as answers stream in; return the line keywords.
 
     The store holds one chosen answer per batch (highest attempt, then latest
@@ -74,7 +76,7 @@ def run_stream_reply_keywords(spark: SparkSession, root: str, out: str | None =
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, store, ["batch_start"], ["attempt", "received_at", "reply_id"])
 
-    stream = read_table_stream(spark, root, "keyword_replies")
+    stream = read_table_stream(spark, root, "keyword_replies", max_files)
     _run(stream.writeStream.foreachBatch(apply), os.path.join(out, "_checkpoint"))
     columns = [c for c in stream.columns]
     if not has_table(spark, store):
@@ -89,7 +91,8 @@ def daily_interest_counts(rows: DataFrame) -> DataFrame:
         F.count("score").alias("scored_rows"))
 
 
-def run_stream_daily_interest_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_daily_interest_counts(spark: SparkSession, root: str, out: str | None = None,
+                                     max_files: int | None = None) -> DataFrame:
     """Count provider rows per observed day and market as they stream in, late rows included.
 
     Repeated deliveries are exact copies sharing (request_id, term, obs_date),
@@ -99,13 +102,15 @@ def run_stream_daily_interest_counts(spark: SparkSession, root: str, out: str |
     """
     out = out or work_dir(spark, "stream_daily_counts")
     sink = os.path.join(out, "rows")
-    stream = read_table_stream(spark, root, "interest_scores").dropDuplicates(["request_id", "term", "obs_date"])
+    stream = (read_table_stream(spark, root, "interest_scores", max_files)
+              .dropDuplicates(["request_id", "term", "obs_date"]))
     _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
          os.path.join(out, "_checkpoint"))
     return daily_interest_counts(spark.read.schema(stream.schema).parquet(sink))
 
 
-def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | None = None,
+                                   max_files: int | None = None) -> DataFrame:
     """Format trend files as they land; a newer file for a (run_date, geo) replaces the run's rows.
 
     The chosen file per (run_date, geo) lives in a keyed store (latest
@@ -127,7 +132,7 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
         (tf.format_trends(chosen).repartition("run_date", "geo").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "geo").parquet(long_path))
 
-    stream = read_table_stream(spark, root, "trend_files")
+    stream = read_table_stream(spark, root, "trend_files", max_files)
     _run(stream.writeStream.foreachBatch(apply), os.path.join(out, "_checkpoint"))
     if not has_table(spark, store):
         return spark.createDataFrame([], "run_date date, geo string, date date, keyword string, trend_score bigint")
