@@ -165,3 +165,20 @@ def test_prune_removes_only_ids_a_smaller_rerun_lacks(spark, scratch):
     assert sum(r.loaded for r in report) == 2
     lines = [ln for f in os.listdir(folder) for ln in open(os.path.join(folder, f), encoding="utf-8")]
     assert sorted(json.loads(ln)["delete"]["_id"] for ln in lines) == ["2024-03-02_8", "2024-03-02_9"]
+
+
+def test_csv_dialect_and_snapshot_from_csv(spark, scratch):
+    from trendmatch.plans.enrichment import snapshot_from_csv
+    from trendmatch.sources.feed import read_catalog_csv
+
+    path = os.path.join(scratch, "catalog.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('name,category,seo_keyword\nA,"12"" shelf, oak",NA\nB,"two\nlines",\nC,Lits,lit\n')
+    rows = read_catalog_csv(spark, path).collect()
+    assert [(r.name, r.category, r.seo_keyword) for r in rows] == [
+        ("A", '12" shelf, oak', None), ("B", "two\nlines", None), ("C", "Lits", "lit")]
+    raw = read_catalog_csv(spark, path, null_tokens=False).collect()
+    assert raw[0].seo_keyword == "NA"
+    snap = snapshot_from_csv(spark, path, "2024-1-5", os.path.join(scratch, "out"))
+    assert sorted((r.row_ord, r.name) for r in snap.collect()) == [(0, "A"), (1, "B"), (2, "C")]
+    assert {r.run_date for r in snap.collect()} == {dt.date(2024, 1, 5)}

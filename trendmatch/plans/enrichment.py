@@ -13,7 +13,7 @@ from trendmatch.session import work_dir
 from trendmatch.sinks.files import read_csv_text, write_csv, write_snapshot
 from trendmatch.sinks.upsert import read_store, upsert
 from trendmatch.sources import replies
-from trendmatch.sources.feed import FEED_COLUMNS
+from trendmatch.sources.feed import FEED_COLUMNS, read_catalog_csv, with_feed_order
 from trendmatch.sources.tables import read_table
 
 ENRICHED_COLUMNS = FEED_COLUMNS + ["seo_keyword"]
@@ -164,3 +164,19 @@ def duplicate_listings(spark: SparkSession, root: str) -> DataFrame:
 def sample_products_per_category(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible stratified sample of feed lines for manual keyword review."""
     return catalog.sample_per_category(feed(spark, root), fraction, seed)
+
+
+def snapshot_from_csv(spark: SparkSession, csv_path: str, run_date, out: str) -> DataFrame:
+    """Store an enriched catalog CSV (name, category, seo_keyword, …) as one run's snapshot.
+
+    Lines are numbered in file order (``row_ord``), NULL tokens become NULL,
+    and the run date is validated before anything is written.
+    """
+    day = parse_run_date(run_date)
+    rows = with_feed_order(read_catalog_csv(spark, csv_path))
+    missing = {"name", "category", "seo_keyword"} - set(rows.columns)
+    if missing:
+        raise ValueError(f"enriched catalog lacks columns: {sorted(missing)}")
+    cols = ["row_ord"] + (["article_no"] if "article_no" in rows.columns else []) + ["name", "category", "seo_keyword"]
+    path = write_snapshot(rows.select(*cols), out, "catalog", iso(day))
+    return spark.read.parquet(path).withColumn("run_date", F.lit(day))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trendmatch.functions.text import null_if_token
+from trendmatch.operators.ordering import with_dense_index
 
 FEED_COLUMNS = ["row_ord", "feed_date", "article_no", "name", "category",
                 "short_description", "price", "colors", "url_path"]
@@ -50,3 +51,13 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: str | None = None,
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     return null_tokens_to_null(df) if null_tokens else df
+
+
+def with_feed_order(df: DataFrame, name: str = "row_ord") -> DataFrame:
+    """Number rows densely from 0 in feed order: by file path, then by position in the file.
+
+    A multi-line CSV file is read by one task in file order, so the record
+    counter of ``monotonically_increasing_id`` follows the lines of each file.
+    """
+    staged = df.withColumn("__file", F.col("_metadata.file_path")).withColumn("__seq", F.monotonically_increasing_id())
+    return with_dense_index(staged, ["__file", "__seq"], name).drop("__file", "__seq")
