@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 CLEAN_COLUMNS = ["request_id", "run_date", "geo", "term", "obs_date", "trend_score", "fetched_at"]
 
 
+def normalize_interest_scores(interest_scores: DataFrame) -> DataFrame:
+    """Provider rows with terms lower-cased, scores as BIGINT, the partial flag dropped; repeats kept.
+
+    Jobs whose result a repeated delivery cannot change (latest or extreme
+    values per key, distinct counts) read this form and skip the shuffle
+    that removing repeats costs.
+    """
+    return interest_scores.select("request_id", "run_date", "geo", F.lower("term").alias("term"), "obs_date",
+                                  F.col("score").cast("bigint").alias("trend_score"), "fetched_at")
+
+
 def clean_interest_scores(interest_scores: DataFrame) -> DataFrame:
     """Distinct provider rows with terms lower-cased, scores as BIGINT, the partial flag dropped."""
-    return (interest_scores.dropDuplicates()
-            .select("request_id", "run_date", "geo", F.lower("term").alias("term"), "obs_date",
-                    F.col("score").cast("bigint").alias("trend_score"), "fetched_at"))
+    return normalize_interest_scores(interest_scores.dropDuplicates())
 
 
 def lookback_scores(clean: DataFrame, days: int = 1) -> DataFrame:

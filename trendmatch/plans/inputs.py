@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmatch.operators.scores import clean_interest_scores
+from trendmatch.operators.scores import clean_interest_scores, normalize_interest_scores
 from trendmatch.sources.feed import load_catalog_feed
 from trendmatch.sources.tables import read_table
 from trendmatch.sources.trend_files import format_trends
@@ -27,6 +27,11 @@ def clean_scores(spark: SparkSession, root: str) -> DataFrame:
     return clean_interest_scores(read_table(spark, root, "interest_scores"))
 
 
+def scores_with_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Clean score rows without removing repeated deliveries, for jobs that repeats cannot change."""
+    return normalize_interest_scores(read_table(spark, root, "interest_scores"))
+
+
 def formatted_trends(spark: SparkSession, root: str) -> DataFrame:
     return format_trends(read_table(spark, root, "trend_files"))
 

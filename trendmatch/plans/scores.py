@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.operators import approx, provider, reports, scores, terms
-from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date, snapshots
+from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date, scores_with_repeats, snapshots
 from trendmatch.session import work_dir
 from trendmatch.sinks.upsert import Ledger, has_table, read_store, upsert
 from trendmatch.sources.tables import read_table
@@ -25,8 +25,11 @@ def lookback_scores(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
 
 
 def latest_interest_scores(spark: SparkSession, root: str) -> DataFrame:
-    """One current score per (geo, term, obs_date): the latest non-NULL delivery."""
-    return scores.latest_scores(clean_scores(spark, root)).select(*LATEST_COLUMNS)
+    """One current score per (geo, term, obs_date): the latest non-NULL delivery.
+
+    A repeated delivery cannot change the latest row, so repeats are not removed first.
+    """
+    return scores.latest_scores(scores_with_repeats(spark, root)).select(*LATEST_COLUMNS)
 
 
 def keyword_score_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +48,16 @@ def late_interest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restated_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Market-term-days delivered with more than one distinct score."""
-    return scores.restated_scores(clean_scores(spark, root))
+    """Market-term-days delivered with more than one distinct score (repeats cannot change the result)."""
+    return scores.restated_scores(scores_with_repeats(spark, root))
 
 
 def merge_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and market, the day-by-term grid of latest delivered scores (gaps NULL)."""
-    return scores.merge_responses(clean_scores(spark, root))
+    """Per run and market, the day-by-term grid of latest delivered scores (gaps NULL).
+
+    Repeated deliveries cannot change the grid or a cell's latest score, so they are not removed first.
+    """
+    return scores.merge_responses(scores_with_repeats(spark, root))
 
 
 def pivot_trends(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_GEO) -> DataFrame:
@@ -61,7 +67,7 @@ def pivot_trends(spark: SparkSession, root: str, run_date=None, geo: str = DEFAU
     so the pivot is planned with explicit columns.  Default run: the latest
     run with rows for ``geo``.
     """
-    clean = clean_scores(spark, root).where(F.col("geo") == geo)
+    clean = scores_with_repeats(spark, root).where(F.col("geo") == geo)
     if run_date is None:
         run_date = clean.agg(F.max("run_date")).first()[0]
     day = parse_run_date(run_date)
@@ -102,7 +108,7 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
     re-merging a run changes nothing.  Returns the history table.
     """
     store = store or work_dir(spark, "interest_history")
-    clean = clean_scores(spark, root).where(F.col("trend_score").isNotNull())
+    clean = scores_with_repeats(spark, root).where(F.col("trend_score").isNotNull())
     ledger = Ledger(spark, store + "/_ledger", "run_date date")
     pending = (clean.select("run_date").distinct()
                .join(ledger.done(), "run_date", "left_anti").orderBy("run_date").collect())
@@ -121,4 +127,4 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
 def selected_term_coverage(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
     """Per run and market: selected terms, how many got provider rows in the window, how many a score."""
     selection = terms.select_search_terms(snapshots(spark, root)).select("run_date", "term")
-    return reports.selected_term_coverage(selection, scores.lookback_scores(clean_scores(spark, root), days))
+    return reports.selected_term_coverage(selection, scores.lookback_scores(scores_with_repeats(spark, root), days))
