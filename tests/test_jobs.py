@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import plain_python as ref
 from tests.compare import normalized
 from trendmatch.operators import enrich
 from trendmatch.operators.matching import COMBINED_COLUMNS

@@ -1,11 +1,11 @@
-"""Parsing jobs against the plain-Python versions in ``tests/reference.py``."""
+"""Parsing jobs against the plain-Python versions in ``tests/plain_python.py``."""
 
 import os
 
 import pandas as pd
 import pytest
 
-from tests import reference as ref
+from tests import plain_python as ref
 from tests.compare import normalized
 from trendmatch.operators.matching import COMBINED_COLUMNS as COMBINED
 from trendmatch.plans import enrichment, matching, trends
