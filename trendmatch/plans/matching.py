@@ -112,7 +112,9 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
     if not pending.isEmpty():
         pending_files = files.join(pending, ["run_date", "geo"], "left_semi")
         scores = tf.format_trends(pending_files)
-        rows = matching.match_products(snapshots(spark, root), scores, score_keys=("run_date", "geo"))
+        # only the runs that still have pending pairs are exploded into tokens
+        catalog = snapshots(spark, root).join(pending.select("run_date").distinct(), "run_date", "left_semi")
+        rows = matching.match_products(catalog, scores, score_keys=("run_date", "geo"))
         (rows.select(*matching.COMBINED_COLUMNS, "run_date", "geo").repartition("run_date", "geo")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date", "geo").parquet(os.path.join(out, "rows")))
