@@ -145,14 +145,19 @@ def pending_prompts(pending: DataFrame) -> DataFrame:
                     "n", "input_text"))
 
 
-def map_pending_answers(replies: DataFrame, pending: DataFrame) -> DataFrame:
-    """Keywords for pending lines from answers to ``pending_prompts`` (batch_start = batch_id)."""
+def map_answers_by_position(replies: DataFrame, positions: DataFrame) -> DataFrame:
+    """Keywords for lines from answers whose batch_start names a batch rather than a row_ord.
+
+    ``positions`` maps (batch_id, pos) to row_ord; an answer's batch_start is
+    its batch_id.  Use it when a batch's lines are not consecutive row_ords
+    (per-day batches, renumbered pending lines).
+    """
     chosen = chosen_answers(replies).withColumn("_batch_id", F.col("batch_start")).withColumn("batch_start", F.lit(0))
     entries = reply_entries(chosen, keep=["reply_id", "_batch_id"])
     best = F.max(F.struct("entry_pos", "reply_id", "seo_keyword"))
     by_pos = (entries.withColumn("pos", (F.col("row_ord") + 1).cast("int"))
               .groupBy("_batch_id", "pos").agg(best.alias("_m")))
-    return (pending.join(by_pos, (pending["batch_id"] == by_pos["_batch_id"]) & (pending["pos"] == by_pos["pos"]))
+    return (positions.join(by_pos, (positions["batch_id"] == by_pos["_batch_id"]) & (positions["pos"] == by_pos["pos"]))
             .select("row_ord", F.col("_m.seo_keyword").alias("seo_keyword")))
 
 

@@ -50,7 +50,7 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
     if model_client_factory is not None and not pending.isEmpty():
         replies = model_client.call_model(enrich.pending_prompts(pending), model_client_factory, model, sleep=sleep)
         stored = model_client.record_replies(replies, os.path.join(out, "model_replies"))
-        fresh = enrich.map_pending_answers(stored, pending)
+        fresh = enrich.map_answers_by_position(stored, pending)
         mappings = mappings.join(fresh.select("row_ord"), "row_ord", "left_anti").unionByName(fresh)
     enriched = enrich.attach_keywords(lines, mappings).checkpoint(eager=True)
     write_csv(enriched, os.path.join(out, "processed", "catalog_enriched"))

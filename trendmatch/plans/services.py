@@ -7,7 +7,6 @@ written out once before anything uses it.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import time
 from typing import Callable
@@ -38,9 +37,21 @@ def call_model(spark: SparkSession, root: str, client_factory: Callable[[], obje
 
 def generate_keywords_with_model(spark: SparkSession, root: str, client_factory: Callable[[], object], model: str,
                                  out: str | None = None, **call_options) -> DataFrame:
-    """Enrich the whole feed with keywords from a live model: prompts, calls, parsing, merge, attach."""
-    recorded = call_model(spark, root, client_factory, model, out=out, **call_options)
-    return enrich.enrich_catalog(feed(spark, root), recorded)
+    """Enrich the whole feed with keywords from a live model: prompts, calls, parsing, merge, attach.
+
+    Each day's lines are batched in feed order; an answer's positions are
+    mapped back through the batch's (position → row_ord) list, since a day's
+    lines need not be consecutive row_ords.
+    """
+    lines = feed(spark, root)
+    batches = enrich.batch_products(lines)
+    prompts = enrich.build_prompts(lines, batches)
+    recorded = model_client.record_replies(
+        model_client.call_model(prompts, client_factory, model, **call_options),
+        out or work_dir(spark, "model_replies"))
+    positions = (batches.join(prompts.select("feed_date", "batch_no", "first_row_ord"), ["feed_date", "batch_no"])
+                 .select(F.col("first_row_ord").alias("batch_id"), "pos", "row_ord"))
+    return enrich.attach_keywords(lines, enrich.map_answers_by_position(recorded, positions))
 
 
 def fetch_with_backoff(spark: SparkSession, root: str, client_factory: Callable[[], object], run_date=None,
