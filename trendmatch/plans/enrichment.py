@@ -11,7 +11,7 @@ from trendmatch.operators import catalog, enrich
 from trendmatch.plans.inputs import feed, iso, parse_run_date, snapshots
 from trendmatch.session import work_dir
 from trendmatch.sinks.files import read_csv_text, write_csv, write_snapshot
-from trendmatch.sinks.upsert import read_store, upsert
+from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import replies
 from trendmatch.sources.feed import FEED_COLUMNS, read_catalog_csv, with_feed_order
 from trendmatch.sources.tables import read_table
@@ -148,6 +148,8 @@ def catalog_latest_products(spark: SparkSession, root: str, store: str | None =
     store = store or work_dir(spark, "current_products")
     lines = feed(spark, root)
     upsert(lines, store, ["article_no"], ["feed_date", "row_ord"])
+    if not has_table(spark, store):
+        return lines.limit(0)
     return read_store(spark, store, FEED_COLUMNS)
 
 

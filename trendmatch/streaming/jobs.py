@@ -116,7 +116,10 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
     The chosen file per (run_date, geo) lives in a keyed store (latest
     written_at, then largest file_id, even when it arrives first); each batch
     rewrites the long rows of the pairs it touched, and unreadable files go
-    to a quarantine folder.  Returns the long rows of the chosen files.
+    to a quarantine folder.  Returns the long rows of the chosen files.  When a
+    pair's newest file is unreadable the materialised long table keeps the
+    pair's earlier rows (partitions are replaced, never deleted); the returned
+    rows, computed from the chosen files, have none for it.
     """
     out = out or work_dir(spark, "stream_trend_files")
     store = os.path.join(out, "chosen")
