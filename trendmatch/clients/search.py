@@ -28,11 +28,22 @@ from trendmatch.session import ship_package
 REPORT_SCHEMA = "chunk string, sent bigint, loaded bigint"
 
 
+def local_folder(path: str) -> str:
+    """A ``file:`` URI or plain path as a local path; other schemes cannot be written with local file APIs."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"the NDJSON client writes local (or mounted) folders only, not {path}")
+    return path
+
+
 class NdjsonFolderClient:
-    """Writes each bulk request as an NDJSON file into ``folder``."""
+    """Writes each bulk request as an NDJSON file into ``folder`` (a local or mounted folder)."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = local_folder(folder)
 
     def bulk(self, actions: list[tuple[dict, dict | None]]) -> int:
         os.makedirs(self.folder, exist_ok=True)
