@@ -182,3 +182,11 @@ def test_csv_dialect_and_snapshot_from_csv(spark, scratch):
     snap = snapshot_from_csv(spark, path, "2024-1-5", os.path.join(scratch, "out"))
     assert sorted((r.row_ord, r.name) for r in snap.collect()) == [(0, "A"), (1, "B"), (2, "C")]
     assert {r.run_date for r in snap.collect()} == {dt.date(2024, 1, 5)}
+
+
+def test_offline_client_accepts_file_uris():
+    assert search.local_folder("file:///tmp/x") == "/tmp/x"
+    assert search.local_folder("file:/tmp/x") == "/tmp/x"
+    assert search.local_folder("/tmp/x") == "/tmp/x"
+    with pytest.raises(ValueError):
+        search.local_folder("s3a://bucket/x")
