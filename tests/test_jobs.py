@@ -266,3 +266,10 @@ def test_category_match_rate(spark, root):
             want[k] = (prods + 1, matched + int(hit))
     got = {(r.date, r.geo, r.category): (r.products, r.matched) for r in matching.category_match_rate(spark, root).collect()}
     assert got == want
+
+
+def test_reports_read_a_stored_history(spark, medium, scratch):
+    stored = matching.backfill_match_history(spark, medium, out=scratch)
+    direct = matching.keyword_timeline(spark, medium)
+    from_store = matching.keyword_timeline(spark, medium, history=stored)
+    assert normalized(map(tuple, direct.collect())) == normalized(map(tuple, from_store.collect()))

@@ -143,24 +143,34 @@ def export_bulk_documents(spark: SparkSession, root: str, run_date=None, geo: st
     return lines
 
 
-def keyword_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Per run date, market and matched keyword: average score and matched rows."""
-    return reports.keyword_timeline(match_history(spark, root))
+def _history(spark: SparkSession, root: str, history: DataFrame | None) -> DataFrame:
+    """Matched rows of every pair: the given stored history, or computed in the same plan."""
+    return history if history is not None else match_history(spark, root)
 
 
-def product_interest(spark: SparkSession, root: str) -> DataFrame:
+def keyword_timeline(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+    """Per run date, market and matched keyword: average score and matched rows.
+
+    ``history`` may be the stored output of ``backfill_match_history``; without
+    it the matched rows of every pair are computed in the same plan.
+    """
+    return reports.keyword_timeline(_history(spark, root, history))
+
+
+def product_interest(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
     """Per run date, market and product: average and best score."""
-    return reports.product_interest(match_history(spark, root))
+    return reports.product_interest(_history(spark, root, history))
 
 
-def category_interest_rollup(spark: SparkSession, root: str) -> DataFrame:
+def category_interest_rollup(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
     """Matched scores by (geo, category), by geo and overall."""
-    return reports.category_interest_rollup(match_history(spark, root))
+    return reports.category_interest_rollup(_history(spark, root, history))
 
 
-def top_products_per_category(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def top_products_per_category(spark: SparkSession, root: str, k: int = 3,
+                              history: DataFrame | None = None) -> DataFrame:
     """Per run date, market and category: the k best-scoring products."""
-    return reports.top_products_per_category(match_history(spark, root), k)
+    return reports.top_products_per_category(_history(spark, root, history), k)
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
