@@ -190,3 +190,23 @@ def test_offline_client_accepts_file_uris():
     assert search.local_folder("/tmp/x") == "/tmp/x"
     with pytest.raises(ValueError):
         search.local_folder("s3a://bucket/x")
+
+
+class CountingProvider:
+    """Made up for the test: answers every term with 50 for each day asked."""
+
+    def interest(self, terms, start, end, geo):
+        assert len(terms) <= 5
+        days = pd.date_range(start, end).strftime("%Y-%m-%d")
+        frame = pd.DataFrame({"date": days})
+        for t in terms:
+            frame[t] = 50
+        return frame
+
+
+def test_provider_splits_requests_over_five_terms(spark):
+    live = LiveProvider(CountingProvider, sleep=lambda s: None, pause_s=0.0)
+    req = spark.createDataFrame([(0, f"t{i}") for i in range(12)], "request_id bigint, term string")
+    scores_df, calls = live.fetch_logged(req, dt.date(2024, 3, 2), "FR")
+    assert calls.count() == 3
+    assert scores_df.count() == 12 * 2

@@ -45,6 +45,9 @@ class TableProvider:
             "geo", F.col("request_id"), F.col("_term").alias("term"), "obs_date", "score", "fetched_at")
 
 
+MAX_TERMS = 5
+
+
 class RateLimited(Exception):
     """Raised by a client when the service answers 429."""
 
@@ -122,8 +125,12 @@ class LiveProvider:
         """(long score rows, call log) of one pass of calls; the pass is checkpointed so it runs once."""
         if "geo" not in requests.columns:
             requests = requests.withColumn("geo", F.lit(geo))
-        grouped = (requests.groupBy("geo", "request_id").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-                   .where(F.size("terms") <= 5).repartition(self.concurrency))
+        grouped = requests.groupBy("geo", "request_id").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+        # a request of more than MAX_TERMS terms is sent as several calls of at most MAX_TERMS
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size("terms") - 1) / MAX_TERMS).cast("int")),
+                             lambda i: F.slice("terms", i * MAX_TERMS + 1, MAX_TERMS))
+        grouped = (grouped.select("geo", "request_id", F.explode(chunks).alias("terms"))
+                   .repartition(self.concurrency))
         ship_package(requests.sparkSession)
         checkpoint_root(requests.sparkSession)
         logged = grouped.mapInPandas(self._call_partition(run_date, days), LOGGED_SCHEMA).checkpoint(eager=True)
