@@ -159,8 +159,11 @@ def test_backfill_resumes_without_changing_finished_pairs(spark, root, scratch):
 
 def test_merge_history_resumes_and_equals_latest(spark, root, scratch):
     latest = normalized(tuple(r) for r in scores.latest_interest_scores(spark, root).collect())
-    scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=200)
-    again = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=200)
+    partial = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150, max_groups=1)
+    assert normalized(tuple(r) for r in partial.collect()) != latest
+    done = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150)
+    assert normalized(tuple(r) for r in done.collect()) == latest
+    again = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150)
     assert normalized(tuple(r) for r in again.collect()) == latest
 
 

@@ -99,13 +99,14 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_interest_history(spark: SparkSession, root: str, store: str | None = None,
-                           runs_per_merge: int = 128) -> DataFrame:
+                           runs_per_merge: int = 128, max_groups: int | None = None) -> DataFrame:
     """Merge each run's scores into a history table keyed by (geo, term, obs_date).
 
     Run dates are merged in order, ``runs_per_merge`` at a time, as keyed
     upserts where the later (fetched_at, request_id) wins.  A ledger records
     merged run dates, so a restarted job resumes after the last merged group;
-    re-merging a run changes nothing.  Returns the history table.
+    re-merging a run changes nothing.  ``max_groups`` bounds the work of one
+    invocation (the next one continues).  Returns the history table.
     """
     store = store or work_dir(spark, "interest_history")
     clean = scores_with_repeats(spark, root).where(F.col("trend_score").isNotNull())
@@ -113,7 +114,8 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
     pending = (clean.select("run_date").distinct()
                .join(ledger.done(), "run_date", "left_anti").orderBy("run_date").collect())
     days = [r["run_date"] for r in pending]
-    for i in range(0, len(days), runs_per_merge):
+    starts = list(range(0, len(days), runs_per_merge))
+    for i in starts[:max_groups] if max_groups is not None else starts:
         group = days[i:i + runs_per_merge]
         batch = clean.where(F.col("run_date").isin(group)).select(*LATEST_COLUMNS)
         upsert(batch, store + "/table", ["geo", "term", "obs_date"], ["fetched_at", "request_id"])
