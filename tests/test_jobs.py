@@ -149,7 +149,9 @@ def test_bulk_lines_are_json_pairs(spark, medium):
 
 
 def test_backfill_resumes_without_changing_finished_pairs(spark, root, scratch):
-    first = matching.backfill_match_history(spark, root, out=scratch)
+    part = matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20, max_batches=1)
+    assert 0 < part.count()
+    first = matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20)
     rows1 = normalized(tuple(r) for r in first.collect())
     again = matching.backfill_match_history(spark, root, out=scratch)
     assert normalized(tuple(r) for r in again.collect()) == rows1

@@ -95,13 +95,16 @@ def match_history(spark: SparkSession, root: str) -> DataFrame:
     return matching.match_products(snapshots(spark, root), scores, score_keys=("run_date", "geo"))
 
 
-def backfill_match_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def backfill_match_history(spark: SparkSession, root: str, out: str | None = None,
+                           runs_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Run the product match for every (run_date, geo) pair on record, resumable.
 
-    Pairs already recorded in the ledger are skipped; the pending pairs are
-    matched in one plan and written as one directory per (run_date, geo)
-    with dynamic partition overwrite, then recorded.  Rerunning a finished
-    pair rewrites identical rows.  Returns every stored row.
+    Pairs already recorded in the ledger are skipped.  Pending pairs are
+    matched in one plan per batch of run dates (all of them when
+    ``runs_per_batch`` is None), written as one directory per (run_date, geo)
+    with dynamic partition overwrite, then recorded.  ``max_batches`` bounds
+    one invocation's work; the next one continues.  Rerunning a finished pair
+    rewrites identical rows.  Returns every stored row.
     """
     out = out or work_dir(spark, "match_history")
     ledger = Ledger(spark, os.path.join(out, "_ledger"), "run_date date, geo string")
@@ -109,16 +112,20 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
     pairs = (snapshots(spark, root).select("run_date").distinct()
              .join(files.select("run_date", "geo").distinct(), "run_date"))
     pending = pairs.join(ledger.done(), ["run_date", "geo"], "left_anti").checkpoint(eager=True)
-    if not pending.isEmpty():
-        pending_files = files.join(pending, ["run_date", "geo"], "left_semi")
-        scores = tf.format_trends(pending_files)
-        # only the runs that still have pending pairs are exploded into tokens
-        catalog = snapshots(spark, root).join(pending.select("run_date").distinct(), "run_date", "left_semi")
+    days = sorted(r["run_date"] for r in pending.select("run_date").distinct().collect())
+    step = runs_per_batch or max(len(days), 1)
+    starts = list(range(0, len(days), step))
+    for i in starts[:max_batches] if max_batches is not None else starts:
+        batch = pending.where(F.col("run_date").isin(days[i:i + step]))
+        batch_files = files.join(batch, ["run_date", "geo"], "left_semi")
+        scores = tf.format_trends(batch_files)
+        # only the runs of this batch are exploded into tokens
+        catalog = snapshots(spark, root).join(batch.select("run_date").distinct(), "run_date", "left_semi")
         rows = matching.match_products(catalog, scores, score_keys=("run_date", "geo"))
         (rows.select(*matching.COMBINED_COLUMNS, "run_date", "geo").repartition("run_date", "geo")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date", "geo").parquet(os.path.join(out, "rows")))
-        ledger.record(pending)
+        ledger.record(batch)
     path = os.path.join(out, "rows")
     if not has_table(spark, path):
         return spark.createDataFrame([], "geo string, name string, category string, seo_keyword string, "
