@@ -124,3 +124,18 @@ def pivot_scores(cells: DataFrame, terms: list[str], index: list[str] | None = N
     if clash:
         raise ValueError(f"terms clash with index columns: {sorted(clash)}")
     return cells.groupBy(*index).pivot("term", terms).agg(F.max("trend_score")).orderBy(*index)
+
+
+def request_scale_check(rows: DataFrame) -> DataFrame:
+    """Per provider request: distinct terms, scored rows, highest score and whether it is 100.
+
+    Scores are relative within a request, whose highest score should be 100;
+    a request without a score, or whose top is below 100, was cut short or
+    rescaled and its scores should not be trusted.  ``rows`` should be free of
+    repeated deliveries, which would count twice.
+    """
+    return (rows.groupBy("request_id").agg(
+        F.min("run_date").alias("run_date"), F.min("geo").alias("geo"),
+        F.countDistinct("term").alias("terms"), F.count("trend_score").alias("scored_rows"),
+        F.max("trend_score").alias("max_score"))
+        .withColumn("normalised", F.coalesce(F.col("max_score") == 100, F.lit(False))))

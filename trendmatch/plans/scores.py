@@ -130,3 +130,8 @@ def selected_term_coverage(spark: SparkSession, root: str, days: int = 1) -> Dat
     """Per run and market: selected terms, how many got provider rows in the window, how many a score."""
     selection = terms.select_search_terms(snapshots(spark, root)).select("run_date", "term")
     return reports.selected_term_coverage(selection, scores.lookback_scores(scores_with_repeats(spark, root), days))
+
+
+def request_scale_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider request: terms, scored rows, top score and whether the request is scaled to 100."""
+    return scores.request_scale_check(clean_scores(spark, root))
