@@ -100,15 +100,17 @@ def merge_responses(clean: DataFrame) -> DataFrame:
 
     Each cell holds the latest delivered score for that run, day and term
     (NULL for a gap).  The grid's size is the answer's size: days of the run's
-    requests times the terms they returned.
+    requests times the terms they returned.  A run's terms can be many, its
+    days are few (the span of its requests), so each distinct term row is
+    expanded by the run's day list rather than gathering the terms anywhere.
     """
     run_keys = ["run_date", "geo"]
     best = F.max(F.struct("fetched_at", "request_id", "trend_score"))
     cells = (clean.groupBy(*run_keys, "obs_date", "term").agg(best.alias("_m"))
              .select(*run_keys, "obs_date", "term", F.col("_m.trend_score").alias("trend_score")))
-    axes = clean.groupBy(*run_keys).agg(F.collect_set("obs_date").alias("_days"), F.collect_set("term").alias("_terms"))
-    grid = (axes.select(*run_keys, F.explode("_days").alias("obs_date"), "_terms")
-            .select(*run_keys, "obs_date", F.explode("_terms").alias("term")))
+    days = clean.groupBy(*run_keys).agg(F.collect_set("obs_date").alias("_days"))
+    terms = clean.select(*run_keys, "term").distinct()
+    grid = terms.join(days, run_keys).select(*run_keys, F.explode("_days").alias("obs_date"), "term")
     return grid.join(cells, run_keys + ["obs_date", "term"], "left").select(
         "run_date", "geo", "obs_date", "term", "trend_score")
 
