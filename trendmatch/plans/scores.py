@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.operators import approx, provider, reports, scores, terms
-from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, parse_run_date, scores_with_repeats, snapshots
+from trendmatch.plans.inputs import (DEFAULT_GEO, clean_scores, latest_run_with_scores, parse_run_date,
+                                     scores_with_repeats, snapshots)
 from trendmatch.session import work_dir
 from trendmatch.sinks.upsert import Ledger, has_table, read_store, upsert
 from trendmatch.sources.tables import read_table
@@ -61,18 +62,18 @@ def merge_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_trends(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_GEO) -> DataFrame:
-    """One run's scores as one row per observed day and one column per term.
+    """One run's scores as one row per observed day and one column per selected term.
 
-    The run's term list (bounded by the terms asked in one run) is read first
-    so the pivot is planned with explicit columns.  Default run: the latest
-    run with rows for ``geo``.
+    The columns are the run's selected search terms (at most 25 by
+    construction), read first so the pivot is planned with explicit columns;
+    a term without scores gives a column of NULLs.  Default run: the latest
+    stored run with provider rows for ``geo``.
     """
-    clean = scores_with_repeats(spark, root).where(F.col("geo") == geo)
-    if run_date is None:
-        run_date = clean.agg(F.max("run_date")).first()[0]
-    day = parse_run_date(run_date)
-    grid = scores.merge_responses(clean.where(F.col("run_date") == F.lit(day)))
-    term_list = sorted(r["term"] for r in grid.select("term").distinct().collect())
+    day = parse_run_date(run_date) if run_date is not None else latest_run_with_scores(spark, root, geo)
+    selected = terms.select_search_terms(snapshots(spark, root).where(F.col("run_date") == F.lit(day)))
+    term_list = sorted(r["term"] for r in selected.select("term").collect())
+    clean = scores_with_repeats(spark, root).where((F.col("geo") == geo) & (F.col("run_date") == F.lit(day)))
+    grid = scores.merge_responses(clean).where(F.col("term").isin(term_list))
     return scores.pivot_scores(grid, term_list)
 
 
