@@ -278,3 +278,20 @@ def test_reports_read_a_stored_history(spark, medium, scratch):
     direct = matching.keyword_timeline(spark, medium)
     from_store = matching.keyword_timeline(spark, medium, history=stored)
     assert normalized(map(tuple, direct.collect())) == normalized(map(tuple, from_store.collect()))
+
+
+def test_export_trends_json_writes_one_file_per_run_and_market(spark, medium, scratch):
+    docs = trends.export_trends_json(spark, medium, out=scratch).collect()
+    written = {}
+    for folder, _, names in os.walk(scratch):
+        parts = [n for n in names if n.startswith("part-")]
+        if parts:
+            assert len(parts) == 1, folder
+            with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
+                written[folder] = json.loads(fh.read())
+    assert len(written) == len(docs)
+    by_key = {(r.run_date.isoformat(), r.geo): json.loads(r.json) for r in docs}
+    for folder, records in written.items():
+        run = folder.split("run_date=")[1].split("/")[0]
+        geo = folder.split("geo=")[1].split("/")[0]
+        assert records == by_key[(run, geo)]
