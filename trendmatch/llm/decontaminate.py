@@ -41,7 +41,7 @@ def replaced(size: int) -> int:
 _WORD = re.compile(r"[^\W_]+")
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (len(MASKS), len(MASKS[0])), np.uint64) * 2 + 1
 _FILTER_BITS = 24
-_MOST_WORDS = 1 << 18
+_MOST_WORDS = 1 << 19
 
 
 class _WordHashes(dict):
@@ -57,7 +57,8 @@ _hashes = _WordHashes()
 
 
 def word_hashes(text: str) -> np.ndarray:
-    return np.array([_hashes[w] for w in _WORD.findall(text.lower())], np.uint64)
+    words = _WORD.findall(text.lower())
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
 def seeds(words: np.ndarray, mask: int) -> np.ndarray:
@@ -111,6 +112,7 @@ class Benchmark:
         for m, mask in enumerate(MASKS):
             seed = seeds(words, m)
             at = np.flatnonzero(self.present[seed & np.uint64(len(self.present) - 1)])
+            at = at[(at >= WINDOW) & (at < len(words) - WINDOW)]
             low, high = (np.searchsorted(self.keys[m], seed[at], side) for side in ("left", "right"))
             hit = high > low
             for p, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
@@ -120,9 +122,8 @@ class Benchmark:
 
     def _verify(self, words: np.ndarray, p: int, places: np.ndarray, span: int, found: dict) -> None:
         around = np.arange(span - WINDOW, WINDOW)
-        near = np.clip(p + around, 0, len(words) - 1)
-        there = np.clip(places[:, None] + around, 0, len(self.words) - 1)
-        same = np.cumsum(np.pad(words[near] == self.words[there], ((0, 0), (1, 0))), axis=1)
+        same = np.zeros((len(places), len(around) + 1), int)
+        np.cumsum(words[p + around] == self.words[places[:, None] + around], axis=1, out=same[:, 1:])
         enough = same[:, WINDOW:] - same[:, :-WINDOW] >= self.needed[places][:, None]
         for row in np.flatnonzero(enough.any(axis=1)).tolist():
             starts = p + span - WINDOW + np.flatnonzero(enough[row]) - WINDOW

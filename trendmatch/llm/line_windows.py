@@ -76,7 +76,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .toDF(cut_id, cut_hash, cut_windows))
     same = F.col(id_col).eqNullSafe(F.col(cut_id)) & (F.xxhash64(text_col) == F.col(cut_hash))
     lines = F.split(text_col, "\n")
-    out = docs.join(stored(cuts, "line-cuts"), same, "left").withColumn(
+    out = docs.join(stored(cuts, "line-cuts").hint("merge"), same, "left").withColumn(
         kept, F.when(F.col(cut_windows).isNotNull(), _without(lines, F.col(cut_windows))))
     text = F.when(F.col(kept).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias(text_col)
     extra = [] if count_col is None else [

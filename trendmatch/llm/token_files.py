@@ -29,7 +29,7 @@ from trendmatch.llm.shared_files import create, new_name, read
 from trendmatch.session import ship_package, work_dir
 
 _SKIP_DOCS, _SKIP_SEEK, _SEEK_END, _CHECKED = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
-_MOST_WORDS = 1 << 18
+_MOST_WORDS = 1 << 19
 _NO_ID = np.iinfo("<i8").min
 
 
@@ -90,7 +90,7 @@ class TokenFileReader:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across a space, keeping what it learned of each word.
+    """Encodes texts with a tokenizer that ignores case and white space, keeping what it learned of each word.
 
     ``tokenizer`` is the JSON text of a tokenizer file.  A text that may hold one of its special tokens goes to the
     tokenizer whole.
@@ -100,27 +100,33 @@ class WordEncoder:
         self.json = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.stops = {c: _u32(*self.tokenizer.encode(c, add_special_tokens=False).ids) for c in ",."}
         self.words: dict[str, bytes] = {"": b""}
 
     def __reduce__(self):
         return WordEncoder, (self.json,)
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > _MOST_WORDS:
-            self.words = {"": b""}
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        # a word's tokens stand together; words without any have none between their neighbours'
-        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
-        self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, ends, ends[1:]))
+    def _learn(self, new: set[str]) -> None:
+        # a comma or full stop after a letter is a token of its own
+        stopped = [w for w in new if w[-1] in ",." and w[-2:-1].isalpha()]
+        words = [*(new.difference(stopped) | {w[:-1] for w in stopped}.difference(self.words))]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, at = _u32(*found.ids), np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        ends = (np.searchsorted(at, np.cumsum([0, *(len(w) + 1 for w in words)])) * 4).tolist()
+        self.words.update(zip(words, map(ids.__getitem__, map(slice, ends, ends[1:]))))
+        self.words.update([(w, self.words[w[:-1]] + self.stops[w[-1]]) for w in stopped])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if any(s in t for s in self.special) else t.replace("\n", " ").split(" ") for t in texts]
+        # the tokenizer ignores case; in ASCII that is sure not to depend on the letters around
+        split = [None if any(s in t for s in self.special) else (t.lower() if t.isascii() else t).replace("\n", " ").split(" ")
+                 for t in texts]
         out = []
         for k in range(0, len(texts), 256):
+            if len(self.words) > _MOST_WORDS:
+                self.words = {"": b""}
             new = set().union(*filter(None, split[k:k + 256])).difference(self.words)
             if new:
-                self._learn(sorted(new))
+                self._learn(new)
             for text, words in zip(texts[k:k + 256], split[k:k + 256]):
                 if words is None:
                     ids = self.tokenizer.encode(text, add_special_tokens=False).ids
