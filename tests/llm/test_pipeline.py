@@ -1,5 +1,3 @@
-import shutil
-
 import corpus_pipeline as cp
 
 
@@ -7,7 +5,7 @@ def test_stages_take_effect_and_keep_the_columns(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     columns, count = docs.columns, docs.count()
     for name, stage in cp.STAGES[:-1]:
-        after = stage(spark, docs, medium).localCheckpoint() if False else cp.stored(stage(spark, docs, medium), "stage")
+        after = cp.stored(stage(spark, docs, medium), "stage")
         assert after.columns == columns, name
         left = after.count()
         assert left == count if name == "line dedup" else left < count, name
@@ -17,13 +15,11 @@ def test_stages_take_effect_and_keep_the_columns(spark, medium):
 
 
 def test_odd_table(spark, odd, scratch):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
-    extra = docs.selectExpr("*", "1 as statistics", "'x' as passages", "2 as kept", "3 as extra_id").union(
-        spark.createDataFrame([(None, None, None, None, None, 1, "x", 2, 3)] * 2, docs.selectExpr(
-            "*", "1 as statistics", "'x' as passages", "2 as kept", "3 as extra_id").schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " ")))
-    extra.write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{odd}/documents.parquet").selectExpr("*", "1 as statistics", "'x' as passages", "2 as kept", "3 as extra_id")
+    nulls = spark.createDataFrame([(None,) * len(docs.columns)] * 2, docs.schema)
+    docs.union(nulls).write.parquet(f"{scratch}/documents.parquet")
     for table in ("labels", "benchmark"):
-        shutil.copytree if False else spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
     assert cp.run(spark, scratch).count() > 0
 
 

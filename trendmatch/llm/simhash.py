@@ -155,4 +155,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     extra_id, extra_hash = free_name(docs, "extra_id"), free_name(docs, "extra_hash")
     extra = stored(found.filter("id != component").select("id", "text_hash").distinct().toDF(extra_id, extra_hash), "extra-copies")
     same = (F.col(id_col) == F.col(extra_id)) & (F.xxhash64(text_col) == F.col(extra_hash))
-    return docs.join(extra, same, "left_anti")
+    return docs.join(extra.hint("merge"), same, "left_anti")

@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
     keys = pages.select(F.col(id_col).cast("long").alias("id"), text_bytes(html_col).alias("payload"))
     firsts = (keys.filter(F.octet_length("payload") >= shortest).groupBy(F.sha2("payload", 256).alias("digest"))
               .agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last"))
-    rows = rows.join(stored(firsts, "repeated-payloads").select("digest", "first"), "digest", "left")
+    rows = rows.join(stored(firsts, "repeated-payloads").select("digest", "first").hint("merge"), "digest", "left")
     rows = rows.select("id", "url", "digest", "payload", F.when(F.col("id") > F.col("first"), F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
