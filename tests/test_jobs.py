@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -148,25 +149,91 @@ def test_bulk_lines_are_json_pairs(spark, medium):
         assert set(source) == {"name", "category", "seo_keyword", "matched_keyword", "trend_score", "date"}
 
 
-def test_backfill_resumes_without_changing_finished_pairs(spark, root, scratch):
-    part = matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20, max_batches=1)
-    assert 0 < part.count()
-    first = matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20)
-    rows1 = normalized(tuple(r) for r in first.collect())
-    again = matching.backfill_match_history(spark, root, out=scratch)
-    assert normalized(tuple(r) for r in again.collect()) == rows1
-    direct = matching.match_history(spark, root).select("geo", *COMBINED_COLUMNS)
-    assert normalized(tuple(r) for r in direct.collect()) == rows1
+def _fail_on_second_call(monkeypatch, owner, name):
+    calls, real = [], getattr(owner, name)
+
+    def write(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("disk full")
+        return real(*args, **kwargs)
 
+    monkeypatch.setattr(owner, name, write)
+    return calls
 
-def test_merge_history_resumes_and_equals_latest(spark, root, scratch):
-    latest = normalized(tuple(r) for r in scores.latest_interest_scores(spark, root).collect())
-    partial = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150, max_groups=1)
-    assert normalized(tuple(r) for r in partial.collect()) != latest
-    done = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150)
-    assert normalized(tuple(r) for r in done.collect()) == latest
-    again = scores.merge_interest_history(spark, root, store=scratch, runs_per_merge=150)
-    assert normalized(tuple(r) for r in again.collect()) == latest
+
+def test_backfill_resumes_after_a_failed_write(spark, root, scratch, monkeypatch):
+    with monkeypatch.context() as m:
+        _fail_on_second_call(m, matching, "replace_partitions")
+        with pytest.raises(OSError):
+            matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20)
+    calls = _fail_on_second_call(monkeypatch, matching, "replace_partitions")
+    calls += [1, 1]  # only counts from here on
+    rows = normalized(tuple(r) for r in matching.backfill_match_history(spark, root, out=scratch, runs_per_batch=20).collect())
+    done = len(calls)
+    direct = matching.match_history(spark, root).select("geo", *COMBINED_COLUMNS)
+    assert normalized(tuple(r) for r in direct.collect()) == rows
+    matching.backfill_match_history(spark, root, out=scratch)
+    assert len(calls) == done  # nothing left to do
+
+
+def test_merge_history_takes_late_answers(spark, root, scratch):
+    table = spark.read.parquet(f"{root}/interest_scores.parquet")
+    early, late = os.path.join(scratch, "early"), os.path.join(scratch, "late")
+    table.where("request_id % 3 > 0").write.parquet(f"{early}/interest_scores.parquet")
+    table.write.parquet(f"{late}/interest_scores.parquet")
+    store = os.path.join(scratch, "store")
+    for folder in (early, late, late):
+        got = scores.merge_interest_history(spark, folder, store=store, runs_per_merge=200)
+        want = scores.latest_interest_scores(spark, folder)
+        assert normalized(tuple(r) for r in got.collect()) == normalized(tuple(r) for r in want.collect())
+
+
+def test_format_trends_rerun_with_newer_files(spark, scratch):
+    def save(folder, rows):
+        columns = "file_id long, run_date date, geo string, path string, body string, written_at timestamp_ntz"
+        full = [(i, dt.date(2025, 1, day), "FR", "p", body, dt.datetime(2025, 1, day, i)) for i, day, body in rows]
+        spark.createDataFrame(full, columns).write.parquet(f"{scratch}/{folder}/trend_files.parquet")
+        return os.path.join(scratch, folder)
+
+    good = '[{"date": "2025-01-01", "lit": 3}]'
+    repeated = '{"date": "2025-01-02", "keywords_interest": {"lit": 1, "lit": 9}}'
+    first = save("a", [(1, 1, good), (2, 2, repeated)])
+    second = save("b", [(1, 1, good), (2, 2, repeated), (3, 1, good + "]")])
+    out = os.path.join(scratch, "out")
+    assert sorted(r.trend_score for r in trends.format_trends(spark, first, out=out).collect()) == [3, 9]
+    assert [r.trend_score for r in trends.format_trends(spark, second, out=out).collect()] == [9]
+    assert trends.format_trends(spark, save("c", [(1, 1, "[]")])).count() == 0
+
+
+def test_daily_run_of_two_dates_in_one_folder(spark, medium, scratch):
+    from trendmatch.plans.daily import daily_run
+
+    class Model:
+        def generate(self, model, prompt):
+            lines = prompt.split("\n\n", 1)[1]
+            return json.dumps({n: "lit" for n in re.findall(r"(?m)^(\d+): ", lines)})
+
+    days = [r[0] for r in spark.read.parquet(f"{medium}/interest_scores.parquet").where("geo = 'FR'").join(
+        spark.read.parquet(f"{medium}/catalog_snapshots.parquet"), "run_date").select("run_date").distinct()
+        .orderBy("run_date", ascending=False).limit(2).collect()]
+    shared = os.path.join(scratch, "shared")
+    for day in reversed(days):
+        together = {r.stage: r.n for r in daily_run(spark, medium, day, out=shared, model_client_factory=Model).collect()}
+    alone = {r.stage: r.n for r in daily_run(spark, medium, days[0], out=os.path.join(scratch, "alone"), model_client_factory=Model).collect()}
+    assert together.pop("pending_lines") < alone.pop("pending_lines")
+    assert together == alone
+    assert alone["documents_loaded"] == alone["matched_rows"] > 0
+
+
+def test_coverage_shows_markets_without_answers(spark, scratch):
+    from trendmatch.operators.reports import selected_term_coverage
+
+    selection = spark.createDataFrame([("d", "lit"), ("d", "chaise")], "run_date string, term string")
+    rows = spark.createDataFrame([("d", "FR", "lit", 4)], "run_date string, geo string, term string, trend_score long")
+    pairs = spark.createDataFrame([("d", "FR"), ("d", "BE")], "run_date string, geo string")
+    got = sorted(map(tuple, selected_term_coverage(selection, rows, pairs).collect()))
+    assert got == [("d", "BE", 2, 0, 0, 0.0), ("d", "FR", 2, 1, 1, 0.5)]
 
 
 def test_write_run_snapshot_replaces_only_its_run(spark, root, scratch):

@@ -13,7 +13,9 @@ Because a re-run task calls again, callers write the answers out once
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
+import uuid
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -70,6 +72,10 @@ def call_model(prompts: DataFrame, client_factory: Callable[[], object], model:
 
 
 def record_replies(replies: DataFrame, path: str) -> DataFrame:
-    """Write the answers once and return the stored copy, so later steps never call again."""
-    replies.write.mode("append").parquet(path)
-    return replies.sparkSession.read.parquet(path)
+    """Write the answers of one pass once and return the stored copy, so later steps never call again.
+
+    Every pass has a folder of its own under ``path``; earlier answers stay and don't mix with these.
+    """
+    own = os.path.join(path, f"pass={uuid.uuid4().hex}")
+    replies.write.parquet(own)
+    return replies.sparkSession.read.parquet(own)

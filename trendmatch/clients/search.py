@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmatch.operators.publish import DOC_COLUMNS
+from trendmatch.operators.publish import DOC_COLUMNS, bulk_lines
 from trendmatch.session import ship_package
 
 REPORT_SCHEMA = "chunk string, sent bigint, loaded bigint"
@@ -94,6 +94,15 @@ def bulk_index(documents: DataFrame, client_factory: Callable[[], object], chunk
     return documents.mapInPandas(_send(client_factory, chunk_size, build), REPORT_SCHEMA)
 
 
+def write_bulk_files(documents: DataFrame, folder: str) -> DataFrame:
+    """Write the documents as bulk NDJSON with Spark, replacing earlier files in ``folder``; one report row per file."""
+    lines = bulk_lines(documents).select(F.concat_ws("\n", "action", "source").alias("value"))
+    lines.write.mode("overwrite").text(folder)
+    written = documents.sparkSession.read.text(folder)
+    loaded = (F.count("*") / 2).cast("bigint")  # an action and a source for each document
+    return written.groupBy(F.col("_metadata.file_name").alias("chunk")).agg(loaded.alias("sent"), loaded.alias("loaded"))
+
+
 def delete_documents(ids: DataFrame, client_factory: Callable[[], object], chunk_size: int = 500) -> DataFrame:
     """Send delete actions for (_index, _id) rows; one report row per chunk."""
     def build(rec):

@@ -2,9 +2,10 @@
 
 Spark's JSON reader is lenient in two ways that matter here: it accepts
 single-quoted strings unless told otherwise, and it ignores text after the
-first value.  ``strict_json`` closes both gaps: single quotes and NaN-style
-numbers are switched off, and the text must parse as exactly one element
-when wrapped in ``[`` and ``]`` (trailing text or a second value breaks that).
+first value.  ``is_strict_json`` closes both gaps: single quotes and NaN-style
+numbers are switched off, and the text is put into an array before a marker,
+which must then be the second and last element (anything after the text's
+first value breaks that).
 
 Objects are read as ``map<string,variant>`` so that field names stay data
 (dots, spaces and accents are kept) and repeated keys stay visible in order.
@@ -26,13 +27,15 @@ STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+_MARKER = "end of text"
+
 _NUMERIC_TYPES = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def is_strict_json(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON value."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "array<string>", STRICT_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(-1)) == _MARKER), F.lit(False))
 
 
 def parse_object(text: Column) -> Column:

@@ -41,18 +41,19 @@ def top_products_per_category(matches: DataFrame, k: int = 3) -> DataFrame:
             .select("date", "geo", "category", F.col("rank").cast("int").alias("rank"), "name", "best_score"))
 
 
-def selected_term_coverage(selection: DataFrame, lookback_rows: DataFrame) -> DataFrame:
+def selected_term_coverage(selection: DataFrame, lookback_rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per (run_date, geo): how many of the run's selected terms got provider rows and scores.
 
     ``selection``: (run_date, term) of each run; ``lookback_rows``: clean provider
-    rows inside each run's window (run_date, geo, term, trend_score).
+    rows inside each run's window (run_date, geo, term, trend_score); ``pairs``: the
+    (run_date, geo) pairs that the provider was asked for.
     """
     asked = selection.groupBy("run_date").agg(F.count(F.lit(1)).alias("selected"))
     got = (lookback_rows.join(selection.select("run_date", "term"), ["run_date", "term"])
            .groupBy("run_date", "geo").agg(
                F.countDistinct("term").alias("with_rows"),
                F.countDistinct(F.when(F.col("trend_score").isNotNull(), F.col("term"))).alias("with_score")))
-    return (got.join(asked, "run_date")
+    return (pairs.join(asked, "run_date").join(got, ["run_date", "geo"], "left").fillna(0, ["with_rows", "with_score"])
             .select("run_date", "geo", "selected", "with_rows", "with_score",
                     (F.col("with_score") / F.col("selected")).alias("score_share")))
 

@@ -19,6 +19,7 @@ from trendmatch.plans.inputs import DEFAULT_GEO, feed, iso, latest_run_with_scor
 from trendmatch.plans.trends import collect_scores
 from trendmatch.session import work_dir
 from trendmatch.sinks.files import write_csv, write_snapshot, write_text_partitioned
+from trendmatch.sinks.upsert import has_table
 from trendmatch.sources import trend_files as tf
 from trendmatch.sources.tables import read_table
 
@@ -29,8 +30,9 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
               out: str | None = None, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Run the whole chain for one date and return the row count of every stage.
 
-    1. enrichment: recorded answers first; lines still without a keyword are
-       renumbered, batched and sent to the model when a client is given;
+    1. enrichment of the lines delivered up to the date: recorded answers and
+       those of earlier runs in ``out`` first; lines still without a keyword
+       are renumbered, batched and sent to the model when a client is given;
     2. the run's catalog snapshot (lines delivered on or before the run date);
     3. term selection and score fetch (recorded provider rows by default);
        no scores fails the run before anything else is written;
@@ -42,16 +44,22 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
     out = out or work_dir(spark, "daily")
     counts: list[tuple[str, int]] = []
 
-    lines = feed(spark, root)
-    recorded = read_table(spark, root, "keyword_replies")
-    mappings = enrich.merge_reply_mappings(recorded)
+    lines = feed(spark, root).where(F.col("feed_date") <= F.lit(day))
+    mappings = enrich.merge_reply_mappings(read_table(spark, root, "keyword_replies")).where(F.col("seo_keyword").isNotNull())
+    kept = os.path.join(out, "model_keywords")
+    if has_table(spark, kept):  # answers of earlier runs
+        mappings = mappings.unionByName(
+            spark.read.parquet(kept).groupBy("row_ord").agg(F.max("seo_keyword").alias("seo_keyword"))
+            .join(mappings, "row_ord", "left_anti"))
     pending = enrich.resume_enrichment(enrich.attach_keywords(lines, mappings)).checkpoint(eager=True)
     counts.append(("pending_lines", pending.count()))
     if model_client_factory is not None and not pending.isEmpty():
         replies = model_client.call_model(enrich.pending_prompts(pending), model_client_factory, model, sleep=sleep)
         stored = model_client.record_replies(replies, os.path.join(out, "model_replies"))
-        fresh = enrich.map_answers_by_position(stored, pending)
-        mappings = mappings.join(fresh.select("row_ord"), "row_ord", "left_anti").unionByName(fresh)
+        fresh = (enrich.map_answers_by_position(stored, pending).where(F.col("seo_keyword").isNotNull())
+                 .checkpoint(eager=True))
+        fresh.write.mode("append").parquet(kept)
+        mappings = mappings.unionByName(fresh)
     enriched = enrich.attach_keywords(lines, mappings).checkpoint(eager=True)
     write_csv(enriched, os.path.join(out, "processed", "catalog_enriched"))
     counts.append(("enriched_lines", enriched.count()))
@@ -68,8 +76,8 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
         raise RuntimeError(f"no scores came back for run {day} and geo {geo}")
     raw_dir = os.path.join(out, "raw", "trends")
     write_text_partitioned(trends_json(scores), raw_dir, "json", ["geo", "run_date"])
-    formatted = tf.format_trends(tf.read_trend_files(spark, raw_dir))
-    formatted_path = write_snapshot(formatted.where(F.col("geo") == geo), out, f"formatted/trends/geo={geo}", iso(day))
+    formatted = tf.format_trends(tf.read_trend_files(spark, os.path.join(raw_dir, f"geo={geo}", f"run_date={iso(day)}")))
+    formatted_path = write_snapshot(formatted, out, f"formatted/trends/geo={geo}", iso(day))
     trends_long = spark.read.parquet(formatted_path).withColumn("run_date", F.lit(day))
     counts.append(("score_rows", trends_long.count()))
 
@@ -80,11 +88,9 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
 
     docs = publish.search_documents(combined, iso(day))
     if search_client_factory is None:
-        folder = os.path.join(out, "search_bulk")
-
-        def search_client_factory():
-            return search.NdjsonFolderClient(folder)
-    report = search.bulk_index(docs, search_client_factory).checkpoint(eager=True)
+        report = search.write_bulk_files(docs, os.path.join(out, "search_bulk", f"geo={geo}", f"run_date={iso(day)}"))
+    else:
+        report = search.bulk_index(docs, search_client_factory).checkpoint(eager=True)
     counts.append(("documents_loaded", search.loaded_count(report)))
 
     return spark.createDataFrame([(day, geo, s, int(n)) for s, n in counts],

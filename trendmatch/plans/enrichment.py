@@ -121,8 +121,9 @@ def prepare_catalog_snapshot(spark: SparkSession, root: str, run_date=None, out:
 
 
 def write_run_snapshot(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
-    """Copy the stored catalog runs into a store, then replace one run with freshly prepared rows.
+    """Replace one run of a store with freshly prepared rows.
 
+    A store that doesn't exist yet is filled with the stored catalog runs first.
     Only the run's directory is overwritten; the store is read back after the
     write.  Default run: the latest stored run date.
     """
@@ -132,8 +133,8 @@ def write_run_snapshot(spark: SparkSession, root: str, run_date=None, out: str |
     day = parse_run_date(run_date)
     out = out or work_dir(spark, "snapshot_store")
     store = os.path.join(out, "catalog")
-    (snap.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(store))
+    if not has_table(spark, store):
+        snap.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(store)
     write_snapshot(prepare_snapshot_rows(enriched_catalog(spark, root), day), out, "catalog", iso(day))
     stored = spark.read.parquet(store)
     return stored.select("row_ord", F.col("run_date").cast("date"), "article_no", "name", "category", "seo_keyword")

@@ -12,7 +12,7 @@ from trendmatch.plans.inputs import (DEFAULT_GEO, iso, latest_run_with_scores, l
                                      parse_run_date, snapshots)
 from trendmatch.plans.trends import match_main_terms_scores
 from trendmatch.session import work_dir
-from trendmatch.sinks.files import write_snapshot
+from trendmatch.sinks.files import replace_partitions, write_snapshot
 from trendmatch.sinks.upsert import Ledger, has_table
 from trendmatch.sources import trend_files as tf
 from trendmatch.sources.tables import read_table
@@ -96,37 +96,32 @@ def match_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_match_history(spark: SparkSession, root: str, out: str | None = None,
-                           runs_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+                           runs_per_batch: int = 64) -> DataFrame:
     """Run the product match for every (run_date, geo) pair on record, resumable.
 
-    Pairs already recorded in the ledger are skipped.  Pending pairs are
-    matched in one plan per batch of run dates (all of them when
-    ``runs_per_batch`` is None), written as one directory per (run_date, geo)
-    with dynamic partition overwrite, then recorded.  ``max_batches`` bounds
-    one invocation's work; the next one continues.  Rerunning a finished pair
-    rewrites identical rows.  Returns every stored row.
+    A ledger records each finished pair with its trend file.  Pairs that it
+    lacks, or whose newest file is another by now, are matched in one plan per
+    ``runs_per_batch`` run dates, written as one directory per (run_date, geo)
+    and then recorded, so a stopped job goes on where it stopped.
+    Returns every stored row.
     """
     out = out or work_dir(spark, "match_history")
-    ledger = Ledger(spark, os.path.join(out, "_ledger"), "run_date date, geo string")
-    files = read_table(spark, root, "trend_files")
+    ledger = Ledger(spark, os.path.join(out, "_ledger"), "run_date date, geo string, file_id bigint")
+    files = tf.latest_trend_files(read_table(spark, root, "trend_files"))
     pairs = (snapshots(spark, root).select("run_date").distinct()
-             .join(files.select("run_date", "geo").distinct(), "run_date"))
-    pending = pairs.join(ledger.done(), ["run_date", "geo"], "left_anti").checkpoint(eager=True)
+             .join(files.select("run_date", "geo", "file_id").distinct(), "run_date"))
+    pending = pairs.join(ledger.done(), ["run_date", "geo", "file_id"], "left_anti").checkpoint(eager=True)
     days = sorted(r["run_date"] for r in pending.select("run_date").distinct().collect())
-    step = runs_per_batch or max(len(days), 1)
-    starts = list(range(0, len(days), step))
-    for i in starts[:max_batches] if max_batches is not None else starts:
-        batch = pending.where(F.col("run_date").isin(days[i:i + step]))
+    path = os.path.join(out, "rows")
+    for i in range(0, len(days), runs_per_batch):
+        batch = pending.where(F.col("run_date").isin(days[i:i + runs_per_batch]))
         batch_files = files.join(batch, ["run_date", "geo"], "left_semi")
         scores = tf.format_trends(batch_files)
         # only the runs of this batch are exploded into tokens
         catalog = snapshots(spark, root).join(batch.select("run_date").distinct(), "run_date", "left_semi")
         rows = matching.match_products(catalog, scores, score_keys=("run_date", "geo"))
-        (rows.select(*matching.COMBINED_COLUMNS, "run_date", "geo").repartition("run_date", "geo")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date", "geo").parquet(os.path.join(out, "rows")))
+        replace_partitions(rows.select(*matching.COMBINED_COLUMNS, "run_date", "geo"), batch, path, ["run_date", "geo"])
         ledger.record(batch)
-    path = os.path.join(out, "rows")
     if not has_table(spark, path):
         return spark.createDataFrame([], "geo string, name string, category string, seo_keyword string, "
                                          "matched_keyword string, trend_score bigint, date string")

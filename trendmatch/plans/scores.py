@@ -100,27 +100,26 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_interest_history(spark: SparkSession, root: str, store: str | None = None,
-                           runs_per_merge: int = 128, max_groups: int | None = None) -> DataFrame:
+                           runs_per_merge: int = 128) -> DataFrame:
     """Merge each run's scores into a history table keyed by (geo, term, obs_date).
 
     Run dates are merged in order, ``runs_per_merge`` at a time, as keyed
-    upserts where the later (fetched_at, request_id) wins.  A ledger records
-    merged run dates, so a restarted job resumes after the last merged group;
-    re-merging a run changes nothing.  ``max_groups`` bounds the work of one
-    invocation (the next one continues).  Returns the history table.
+    upserts where the later (fetched_at, request_id) wins.  A ledger records each
+    merged run date with its number of rows and latest fetch, so a restarted job
+    resumes after the last merged group, and a run date that has got more
+    answers since is merged again.  Returns the history table.
     """
     store = store or work_dir(spark, "interest_history")
     clean = scores_with_repeats(spark, root).where(F.col("trend_score").isNotNull())
-    ledger = Ledger(spark, store + "/_ledger", "run_date date")
-    pending = (clean.select("run_date").distinct()
-               .join(ledger.done(), "run_date", "left_anti").orderBy("run_date").collect())
-    days = [r["run_date"] for r in pending]
-    starts = list(range(0, len(days), runs_per_merge))
-    for i in starts[:max_groups] if max_groups is not None else starts:
-        group = days[i:i + runs_per_merge]
+    ledger = Ledger(spark, store + "/_ledger", "run_date date, rows bigint, latest timestamp_ntz")
+    state = clean.groupBy("run_date").agg(F.count("*").alias("rows"), F.max("fetched_at").alias("latest"))
+    pending = state.join(ledger.done(), ["run_date", "rows", "latest"], "left_anti").orderBy("run_date").collect()
+    for i in range(0, len(pending), runs_per_merge):
+        part = pending[i:i + runs_per_merge]
+        group = [r["run_date"] for r in part]
         batch = clean.where(F.col("run_date").isin(group)).select(*LATEST_COLUMNS)
         upsert(batch, store + "/table", ["geo", "term", "obs_date"], ["fetched_at", "request_id"])
-        ledger.record(spark.createDataFrame([(d,) for d in group], "run_date date"))
+        ledger.record(spark.createDataFrame(part, ledger.schema))
     if not has_table(spark, store + "/table"):
         return spark.createDataFrame([], "geo string, term string, obs_date date, trend_score bigint, "
                                          "fetched_at timestamp_ntz, request_id bigint")
@@ -128,9 +127,14 @@ def merge_interest_history(spark: SparkSession, root: str, store: str | None = N
 
 
 def selected_term_coverage(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
-    """Per run and market: selected terms, how many got provider rows in the window, how many a score."""
+    """Per run and market asked: selected terms, how many got provider rows in the window, how many a score.
+
+    Markets of which nothing came back show 0.
+    """
+    asked = read_table(spark, root, "provider_calls").select("run_date", "geo").distinct()
     selection = terms.select_search_terms(snapshots(spark, root)).select("run_date", "term")
-    return reports.selected_term_coverage(selection, scores.lookback_scores(scores_with_repeats(spark, root), days))
+    return reports.selected_term_coverage(
+        selection, scores.lookback_scores(scores_with_repeats(spark, root), days), asked)
 
 
 def request_scale_check(spark: SparkSession, root: str) -> DataFrame:

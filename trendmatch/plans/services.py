@@ -90,11 +90,9 @@ def bulk_index_documents(spark: SparkSession, root: str, client_factory: Callabl
     Documents replace equal ids; ids of a larger earlier run stay unless
     ``prune_stale_documents`` is run.
     """
-    if client_factory is None:
-        folder = out or work_dir(spark, "bulk_files")
-        def client_factory():
-            return search.NdjsonFolderClient(folder)
     docs = publish_documents(spark, root, run_date, geo, index)
+    if client_factory is None:
+        return search.write_bulk_files(docs, out or work_dir(spark, "bulk_files"))
     return search.bulk_index(docs, client_factory, chunk_size).checkpoint(eager=True)
 
 
@@ -116,13 +114,9 @@ def publish_matches(spark: SparkSession, root: str, run_date=None, geo: str = DE
     ``out/report``.  Returns the documents.
     """
     out = out or work_dir(spark, "publish")
-    if client_factory is None:
-        folder = os.path.join(out, "bulk")
-
-        def client_factory():
-            return search.NdjsonFolderClient(folder)
     docs = publish_documents(spark, root, run_date, geo, index).checkpoint(eager=True)
-    loaded = search.loaded_count(search.bulk_index(docs, client_factory))
+    loaded = search.loaded_count(search.bulk_index(docs, client_factory) if client_factory
+                                 else search.write_bulk_files(docs, os.path.join(out, "bulk")))
     day = docs.select(F.split("_id", "_")[0].alias("d")).first()
     report = spark.createDataFrame(
         [(day["d"] if day else None, geo, index, docs.count(), loaded)],

@@ -24,16 +24,21 @@ WIDE = "wide"
 NESTED = "nested"
 
 
-def read_trend_files(spark, path: str) -> DataFrame:
-    """Raw trend files under ``path`` (``.../geo=<geo>/run_date=<date>/<file>``) as trend-file rows.
+def read_trend_files(spark, path: str, geo: str = "FR") -> DataFrame:
+    """Raw trend files under ``path`` as trend-file rows.
 
+    Files lie in ``.../geo=<geo>/run_date=<date>/`` or in folders named by the run
+    date alone (``<date>/data.json``); these belong to the market ``geo``.
     Each file is read whole (JSON bodies span lines), so one file is one task;
     file_id is a hash of the path and written_at the file's modification time.
     """
-    raw = spark.read.text(path, wholetext=True)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    file_path = F.col("_metadata.file_path")
+    named_geo = F.regexp_extract(file_path, r"/geo=([^/]+)/", 1)
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("run_date").cast("date").alias("run_date"), F.col("geo").cast("string").alias("geo"),
+        F.xxhash64(file_path).alias("file_id"),
+        F.to_date(F.regexp_extract(file_path, r".*/(?:run_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)).alias("run_date"),
+        F.when(named_geo == "", F.lit(geo)).otherwise(named_geo).alias("geo"),
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"))
 
@@ -64,17 +69,15 @@ def classify_trend_files(trend_files: DataFrame) -> DataFrame:
     df = df.withColumn(
         "_records", F.when((F.col("_first") == "[") & F.col("_strict"), jsonx.parse_array_of_objects(body)))
     df = df.withColumn(
-        "_object", F.when((F.col("_first") == "{") & F.col("_strict"), jsonx.parse_object(body)))
+        "_object", F.when((F.col("_first") == "{") & F.col("_strict"), F.from_json(
+            body, "struct<date: variant, keywords_interest: map<string,variant>>", jsonx.STRICT_OPTIONS)))
     records_ok = F.col("_records").isNotNull() & ~F.exists("_records", lambda r: r.isNull())
-    obj_entries = F.map_entries("_object")
-    ki = jsonx.last_value_of_key(obj_entries, "keywords_interest")
-    ki_map = F.try_variant_get(ki, "$", "map<string,variant>")
-    nested_shape_ok = F.col("_object").isNotNull() & F.coalesce(
-        jsonx.variant_type(ki).startswith("OBJECT"), F.lit(False)) & ki_map.isNotNull()
+    ki_map = F.col("_object.keywords_interest")
+    nested_shape_ok = ki_map.isNotNull()
     layout = (F.when(records_ok, F.lit(WIDE))
               .when(nested_shape_ok, F.lit(NESTED)))
     wide_valid = F.forall("_records", _record_ok)
-    nested_date_ok = _date_value_ok(jsonx.last_value_of_key(obj_entries, "date"))
+    nested_date_ok = _date_value_ok(F.col("_object.date"))
     nested_values_ok = F.forall(F.map_values(ki_map), jsonx.variant_is_number_or_null)
     reason = (
         F.when(F.length(F.trim(body)) == 0, F.lit("empty"))
@@ -88,7 +91,7 @@ def classify_trend_files(trend_files: DataFrame) -> DataFrame:
     )
     return (df.withColumn("layout", layout)
               .withColumn("_ki", ki_map)
-              .withColumn("_date", _date_of(jsonx.last_value_of_key(obj_entries, "date")))
+              .withColumn("_date", _date_of(F.col("_object.date")))
               .withColumn("reason", reason)
               .withColumn("readable", F.col("reason").isNull())
               .drop("_first", "_strict"))
@@ -108,7 +111,7 @@ def _wide_entries() -> Column:
 
 def _nested_entries() -> Column:
     """Per nested-layout file: array of (record_pos 0, date, keyword, trend_score), one per score entry."""
-    return F.transform(F.map_entries("_ki"), lambda e: F.struct(
+    return F.transform(jsonx.last_entries(F.map_entries("_ki")), lambda e: F.struct(
         F.lit(0).alias("record_pos"), F.col("_date").alias("date"), e["key"].alias("keyword"),
         jsonx.variant_as_bigint(e["value"]).alias("trend_score")))
 

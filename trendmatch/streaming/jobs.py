@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.operators.enrich import merge_reply_mappings
+from trendmatch.plans.trends import read_formatted
 from trendmatch.session import work_dir
+from trendmatch.sinks.files import replace_partitions
 from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import trend_files as tf
 
@@ -21,13 +23,12 @@ LATEST_COLUMNS = ["geo", "term", "obs_date", "trend_score", "fetched_at", "reque
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The files of one table that land in ``root`` (``<name>*.parquet``) read as a stream."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """What lands in ``root`` as ``<name>*.parquet``, files or folders of part files, read as a stream."""
+    pattern = os.path.join(root, f"{name}*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(pattern)
 
 
 def _run(query_builder, checkpoint: str):
@@ -95,18 +96,17 @@ def run_stream_daily_interest_counts(spark: SparkSession, root: str, out: str |
                                      max_files: int | None = None) -> DataFrame:
     """Count provider rows per observed day and market as they stream in, late rows included.
 
-    Repeated deliveries are exact copies sharing (request_id, term, obs_date),
-    so the stream drops repeats on that key (no watermark: a copy is dropped
-    whenever it arrives) and appends the rest through the exactly-once file
-    sink; the counts are an aggregation of the sink.
+    The stream appends all rows through the exactly-once file sink and keeps no
+    state.  Repeated deliveries are exact copies sharing (request_id, term,
+    obs_date); they are dropped when the sink is counted.
     """
     out = out or work_dir(spark, "stream_daily_counts")
     sink = os.path.join(out, "rows")
-    stream = (read_table_stream(spark, root, "interest_scores", max_files)
-              .dropDuplicates(["request_id", "term", "obs_date"]))
+    stream = read_table_stream(spark, root, "interest_scores", max_files)
     _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
          os.path.join(out, "_checkpoint"))
-    return daily_interest_counts(spark.read.schema(stream.schema).parquet(sink))
+    return daily_interest_counts(spark.read.schema(stream.schema).parquet(sink)
+                                 .dropDuplicates(["request_id", "term", "obs_date"]))
 
 
 def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | None = None,
@@ -116,10 +116,8 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
     The chosen file per (run_date, geo) lives in a keyed store (latest
     written_at, then largest file_id, even when it arrives first); each batch
     rewrites the long rows of the pairs it touched, and unreadable files go
-    to a quarantine folder.  Returns the long rows of the chosen files.  When a
-    pair's newest file is unreadable the materialised long table keeps the
-    pair's earlier rows (partitions are replaced, never deleted); the returned
-    rows, computed from the chosen files, have none for it.
+    to a quarantine folder; a pair whose newest file is unreadable has no rows.
+    Returns the stored long rows.
     """
     out = out or work_dir(spark, "stream_trend_files")
     store = os.path.join(out, "chosen")
@@ -132,11 +130,10 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
         upsert(batch, store, ["run_date", "geo"], ["written_at", "file_id"])
         chosen = batch.sparkSession.read.parquet(store).join(batch.select("run_date", "geo").distinct(),
                                                              ["run_date", "geo"], "left_semi")
-        (tf.format_trends(chosen).repartition("run_date", "geo").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "geo").parquet(long_path))
+        replace_partitions(tf.format_trends(chosen), chosen, long_path, ["run_date", "geo"])
 
     stream = read_table_stream(spark, root, "trend_files", max_files)
     _run(stream.writeStream.foreachBatch(apply), os.path.join(out, "_checkpoint"))
     if not has_table(spark, store):
         return spark.createDataFrame([], "run_date date, geo string, date date, keyword string, trend_score bigint")
-    return tf.format_trends(read_store(spark, store, stream.columns))
+    return read_formatted(spark, long_path)
