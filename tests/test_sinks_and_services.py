@@ -184,6 +184,35 @@ def test_csv_dialect_and_snapshot_from_csv(spark, scratch):
     assert {r.run_date for r in snap.collect()} == {dt.date(2024, 1, 5)}
 
 
+def test_raw_csv_becomes_the_feed(spark, scratch):
+    from trendmatch.plans.enrichment import import_catalog_csv, load_catalog_feed
+    from trendmatch.sources.feed import read_catalog_csv
+
+    path = os.path.join(scratch, "feed.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('name,price,stock,short_description\nA,NA,3,"12"" shelf"\nB,2.5,NA,nan\n')
+    assert dict(read_catalog_csv(spark, path, infer_schema=True).dtypes) == {
+        "name": "string", "price": "double", "stock": "bigint", "short_description": "string"}
+    for day in ("2025-1-5", "2025-1-6"):
+        import_catalog_csv(spark, path, scratch, day)
+    lines = sorted((r.row_ord, str(r.feed_date), r.name, r.price, r.short_description) for r in load_catalog_feed(spark, scratch).collect())
+    assert lines == [(0, "2025-01-05", "A", None, '12" shelf'), (1, "2025-01-05", "B", "2.5", None),
+                     (2, "2025-01-06", "A", None, '12" shelf'), (3, "2025-01-06", "B", "2.5", None)]
+
+
+def test_trend_files_in_folders_named_by_date(spark, scratch):
+    from trendmatch.sources.trend_files import format_trends, read_trend_files
+
+    bodies = {"2025-06-09": '{"date": "2025-06-09", "keywords_interest": {"lit": 1}}', "2025-09-22": '[{"date": "2025-09-21", "lit": 2.0}]'}
+    for day, body in bodies.items():
+        os.makedirs(os.path.join(scratch, day))
+        with open(os.path.join(scratch, day, "data.json"), "w") as fh:
+            fh.write(body)
+    rows = format_trends(read_trend_files(spark, scratch, geo="BE")).collect()
+    assert sorted((str(r.run_date), r.geo, str(r.date), r.trend_score) for r in rows) == [
+        ("2025-06-09", "BE", "2025-06-09", 1), ("2025-09-22", "BE", "2025-09-21", 2)]
+
+
 def test_offline_client_accepts_file_uris():
     assert search.local_folder("file:///tmp/x") == "/tmp/x"
     assert search.local_folder("file:/tmp/x") == "/tmp/x"

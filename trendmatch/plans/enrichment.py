@@ -14,7 +14,7 @@ from trendmatch.sinks.files import read_csv_text, write_csv, write_snapshot
 from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import replies
 from trendmatch.sources.feed import FEED_COLUMNS, read_catalog_csv, with_feed_order
-from trendmatch.sources.tables import read_table
+from trendmatch.sources.tables import read_table, table_path
 
 ENRICHED_COLUMNS = FEED_COLUMNS + ["seo_keyword"]
 SNAPSHOT_COLUMNS = ["row_ord", "run_date", "article_no", "name", "category", "seo_keyword"]
@@ -169,6 +169,23 @@ def sample_products_per_category(spark: SparkSession, root: str, fraction: float
     return catalog.sample_per_category(feed(spark, root), fraction, seed)
 
 
+def import_catalog_csv(spark: SparkSession, csv_path: str, root: str, feed_date) -> DataFrame:
+    """Append a raw catalog CSV to the ``products`` table in ``root`` as one day's feed; returns the added lines.
+
+    Lines keep the file's order behind those already there; columns that the file lacks are NULL.
+    """
+    day = parse_run_date(feed_date)
+    rows = with_feed_order(read_catalog_csv(spark, csv_path, null_tokens=False))
+    path = table_path(root, "products")
+    last = spark.read.parquet(path).agg(F.max("row_ord")).first()[0] if has_table(spark, path) else None
+    lines = rows.select(
+        (F.col("row_ord") + (0 if last is None else last + 1)).alias("row_ord"), F.lit(day).alias("feed_date"),
+        *[(F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in FEED_COLUMNS[2:]])
+    lines = lines.checkpoint(eager=True)
+    lines.write.mode("append").parquet(path)
+    return lines
+
+
 def snapshot_from_csv(spark: SparkSession, csv_path: str, run_date, out: str) -> DataFrame:
     """Store an enriched catalog CSV (name, category, seo_keyword, …) as one run's snapshot.
 

@@ -37,8 +37,8 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: str | None = None,
     """Read a headed catalog CSV with quoted multi-line cells and doubled quotes.
 
     Every column is text unless a schema is given or ``infer_schema`` asks
-    Spark to infer types (an extra pass over the data).  With ``null_tokens``
-    the usual missing-value tokens become NULL.  Multi-line CSV cannot be
+    for numbers where all cells are numbers (an extra pass over the data).  With
+    ``null_tokens`` the usual missing-value tokens become NULL first.  Multi-line CSV cannot be
     split inside a file, so a large feed should arrive as many files.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
@@ -47,10 +47,18 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: str | None = None,
               .option("nullValue", None).option("emptyValue", ""))
     if schema:
         reader = reader.schema(schema)
-    elif infer_schema:
-        reader = reader.option("inferSchema", True)
     df = reader.csv(path)
-    return null_tokens_to_null(df) if null_tokens else df
+    df = null_tokens_to_null(df) if null_tokens else df
+    return _with_numbers(df) if infer_schema and not schema else df
+
+
+def _with_numbers(df: DataFrame) -> DataFrame:
+    """Turn text columns whose cells are all whole numbers into BIGINT, other all-number ones into DOUBLE."""
+    kinds = ("bigint", "double")
+    fits = df.agg(*[(F.count(c) == F.count(F.col(c).try_cast(k))).alias(f"{c} {k}") for c in df.columns for k in kinds],
+                  *[F.count(c).alias(c) for c in df.columns]).first()
+    chosen = {c: next((k for k in kinds if fits[c] and fits[f"{c} {k}"]), "string") for c in df.columns}
+    return df.select([F.col(c).cast(chosen[c]).alias(c) for c in df.columns])
 
 
 def with_feed_order(df: DataFrame, name: str = "row_ord") -> DataFrame:
