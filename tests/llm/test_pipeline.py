@@ -16,7 +16,7 @@ def test_stages_take_effect_and_keep_the_columns(spark, medium):
 
 def test_odd_table(spark, odd, scratch):
     docs = spark.read.parquet(f"{odd}/documents.parquet").selectExpr("*", "1 as statistics", "'x' as passages", "2 as kept", "3 as extra_id")
-    nulls = spark.createDataFrame([(None,) * len(docs.columns)] * 2, docs.schema)
+    nulls = docs.limit(2).selectExpr(*[f"cast(null as {kind}) as {name}" for name, kind in docs.dtypes])
     docs.union(nulls).write.parquet(f"{scratch}/documents.parquet")
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
