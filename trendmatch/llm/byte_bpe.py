@@ -158,13 +158,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def token_ids(docs: DataFrame, pairs: BytePairs, text_col: str = "text") -> Column:
-    """A column with the token ids of each whole text."""
+    """A column with the token ids of each whole text.
+
+    Spark takes it for nondeterministic, and so doesn't encode a text anew for each use of its ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([*map(shared.value.encode, texts)], dtype=object)
 
-    return batch_function(docs, of, "binary")(F.coalesce(F.col(text_col), F.lit("")))
+    return batch_function(docs, of, "binary").asNondeterministic()(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def decoded_bytes(docs: DataFrame, pairs: BytePairs, ids_col: str) -> Column:
