@@ -29,10 +29,26 @@ from trendmatch.llm.common import batch_function
 
 #: How the public rank files expect a text to be split before it is encoded.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE = 1 << 18, 1 << 20, 100
+_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE = 1 << 20, 1 << 20, 100
 _NEVER = 1 << 62
 
 
+class _Known(dict):
+    """Keeps the answers of ``find``, up to ``most`` of them; keys that ``keep`` turns down are asked anew."""
+
+    def __init__(self, find, most: int, keep=lambda key: True):
+        super().__init__()
+        self.find, self.most, self.keep = find, most, keep
+
+    def __missing__(self, key):
+        value = self.find(key)
+        if self.keep(key):
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class BytePairs:
     """Encodes and decodes by ``ranks``: token bytes to id, lower ids merging first."""
 
@@ -47,8 +63,10 @@ class BytePairs:
         self.automaton.make_automaton()
         self.shorter_: dict[int, int] = {}
         self.halves_: dict[int, tuple[int, int] | None] = {}
-        self.fits_: dict[tuple[int, int], bool] = {}
-        self.pieces_: dict[str, bytes] = {}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.packed = {rank: int(rank).to_bytes(4, "little") for rank in self.bytes}
+        self.fits = _Known(lambda pair: self._apart(*pair, _NEVER), _MOST_PAIRS)
+        self.pieces = _Known(self._piece, _MOST_PIECES, lambda piece: len(piece) <= _LONG_PIECE)
 
     def __reduce__(self):
         return BytePairs, (self.bytes_to_rank(), self.pattern.pattern)
@@ -93,59 +111,42 @@ class BytePairs:
             else:  # of two merges of one rank the left one came first, and one at the border before the right one
                 before, right = right + 1, b[0]
 
-    def fits(self, left: int, right: int) -> bool:
-        key = left, right
-        known = self.fits_.get(key)
-        if known is None:
-            if len(self.fits_) >= _MOST_PAIRS:
-                self.fits_.clear()
-            known = self.fits_[key] = self._apart(left, right, _NEVER)
-        return known
-
     def merge(self, piece: bytes) -> list[int]:
         """The tokens of one piece of text."""
         text = piece.decode("latin-1")
         if text in self.ranks:
             return [self.ranks[text]]
         size = len(text)
-        longest = [-1] * size
-        for end, rank in self.automaton.iter(text[::-1]):
-            if longest[size - 1 - end] < 0:  # the longest match comes first
-                longest[size - 1 - end] = rank
-        dead = bytearray(size + 1)  # places from which no encoding goes on
+        # by the number of bytes after a match's start; of those at one place the longest comes first, and has to win
+        longest = dict([*self.automaton.iter(text[::-1])][::-1])
+        dead = set()  # places from which no encoding goes on
+        sizes, fits = self.sizes, self.fits
         tokens: list[int] = []
-        at, token = 0, longest[0]
+        at, token = 0, longest.get(size - 1, -1)
         while at < size:
             while token >= 0:
-                end = at + len(self.texts[token])
-                if not dead[end] and (not tokens or self.fits(tokens[-1], token)):
+                end = at + sizes[token]
+                if end not in dead and (not tokens or fits[tokens[-1], token]):
                     break
                 token = self.shorter(token)
             if token >= 0:
                 tokens.append(token)
                 at = end
-                token = longest[at] if at < size else -1
+                token = longest.get(size - 1 - at, -1)
             elif tokens:
-                dead[at] = 1
+                dead.add(at)
                 last = tokens.pop()
-                at -= len(self.texts[last])
+                at -= sizes[last]
                 token = self.shorter(last)
             else:
                 raise ValueError("the ranks lack some single bytes")
         return tokens
 
     def _piece(self, piece: str) -> bytes:
-        known = self.pieces_.get(piece)
-        if known is None:
-            known = np.array(self.merge(piece.encode("utf-8", "replace")), "<u4").tobytes()
-            if len(piece) <= _LONG_PIECE:
-                if len(self.pieces_) >= _MOST_PIECES:
-                    self.pieces_.clear()
-                self.pieces_[piece] = known
-        return known
+        return b"".join(map(self.packed.__getitem__, self.merge(piece.encode("utf-8", "replace"))))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._piece, self.pattern.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
