@@ -29,7 +29,7 @@ from trendmatch.llm.common import batch_function
 
 #: How the public rank files expect a text to be split before it is encoded.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE = 1 << 20, 1 << 20, 100
+_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE = 1 << 19, 1 << 20, 100
 _NEVER = 1 << 62
 
 
@@ -159,16 +159,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def token_ids(docs: DataFrame, pairs: BytePairs, text_col: str = "text") -> Column:
-    """A column with the token ids of each whole text.
-
-    Spark takes it for nondeterministic, and so doesn't encode a text anew for each use of its ids.
-    """
+    """A column with the token ids of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([*map(shared.value.encode, texts)], dtype=object)
 
-    return batch_function(docs, of, "binary").asNondeterministic()(F.coalesce(F.col(text_col), F.lit("")))
+    return batch_function(docs, of, "binary")(F.coalesce(F.col(text_col), F.lit("")))
 
 
 def decoded_bytes(docs: DataFrame, pairs: BytePairs, ids_col: str) -> Column:
@@ -179,3 +176,17 @@ def decoded_bytes(docs: DataFrame, pairs: BytePairs, ids_col: str) -> Column:
         return pd.Series([*map(shared.value.decode, ids)], dtype=object)
 
     return batch_function(docs, of, "binary")(ids_col)
+
+
+def round_trip(docs: DataFrame, pairs: BytePairs, text_col: str = "text") -> Column:
+    """A column with the token ids of each whole text (``ids``) and the bytes that these decode to (``decoded``).
+
+    Both come from one call: Spark would encode a text again for a decoding in a call of its own.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def of(texts: pd.Series) -> pd.DataFrame:
+        ids = [*map(shared.value.encode, texts)]
+        return pd.DataFrame({"ids": ids, "decoded": [*map(shared.value.decode, ids)]}, dtype=object)
+
+    return batch_function(docs, of, "ids binary, decoded binary")(F.coalesce(F.col(text_col), F.lit("")))

@@ -38,10 +38,9 @@ def byte_pair_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     """Token count and digests of each document's ids and of the bytes that they decode to."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     pairs = byte_bpe.BytePairs(byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
-    encoded = docs.select("doc_id", byte_bpe.token_ids(docs, pairs).alias("ids"))
-    return encoded.select(
-        "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded_bytes(encoded, pairs, "ids"), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", byte_bpe.round_trip(docs, pairs).alias("found")).select(
+        "doc_id", F.expr("octet_length(found.ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
