@@ -12,8 +12,10 @@ many files as there are partitions.  Null and empty texts get just the end id.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from trendmatch.llm.shared_files import create, new_name, read
 from trendmatch.session import ship_package, work_dir
 
 _SKIP_DOCS, _SKIP_SEEK, _SEEK_END, _CHECKED = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
-_MOST_WORDS = 1 << 19
+_MOST_WORDS = 1 << 20
 _NO_ID = np.iinfo("<i8").min
 
 
@@ -100,21 +102,34 @@ class WordEncoder:
         self.json = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.stops = {c: _u32(*self.tokenizer.encode(c, add_special_tokens=False).ids) for c in ",."}
         self.words: dict[str, bytes] = {"": b""}
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def __reduce__(self):
         return WordEncoder, (self.json,)
 
     def _learn(self, new: set[str]) -> None:
-        # a comma or full stop after a letter is a token of its own
-        stopped = [w for w in new if w[-1] in ",." and w[-2:-1].isalpha()]
-        words = [*(new.difference(stopped) | {w[:-1] for w in stopped}.difference(self.words))]
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, at = _u32(*found.ids), np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-        ends = (np.searchsorted(at, np.cumsum([0, *(len(w) + 1 for w in words)])) * 4).tolist()
-        self.words.update(zip(words, map(ids.__getitem__, map(slice, ends, ends[1:]))))
-        self.words.update([(w, self.words[w[:-1]] + self.stops[w[-1]]) for w in stopped])
+        # signs after a letter never share a token with it
+        stems = {w: stem for w in new if w[-1] in punctuation and (stem := w.rstrip(punctuation))[-1:].isalpha()}
+        words = new.difference(stems) | {*stems.values(), *(w[len(stem):] for w, stem in stems.items())}.difference(self.words)
+        letters = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):  # each is a single word to the tokenizer too, so the words' last tokens part them
+            self._keep(letters, ids, ends)
+            words.difference_update(letters)
+        others = [*words]
+        found = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
+        at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        self._keep(others, np.array(found.ids, "<u4"), np.searchsorted(at, np.cumsum([len(w) + 1 for w in others])))
+        self.words.update([(w, self.words[stem] + self.words[w[len(stem):]]) for w, stem in stems.items()])
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        packed, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
+        self.words.update(zip(words, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # the tokenizer ignores case; in ASCII that is sure not to depend on the letters around
