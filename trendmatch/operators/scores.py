@@ -101,18 +101,19 @@ def merge_responses(clean: DataFrame) -> DataFrame:
     Each cell holds the latest delivered score for that run, day and term
     (NULL for a gap).  The grid's size is the answer's size: days of the run's
     requests times the terms they returned.  A run's terms can be many, its
-    days are few (the span of its requests), so each distinct term row is
-    expanded by the run's day list rather than gathering the terms anywhere.
+    days are few (the span of its requests), so a term keeps its scores by day,
+    and the run's days are read off the same reduced rows: the provider rows
+    are scanned and shuffled once.
     """
     run_keys = ["run_date", "geo"]
     best = F.max(F.struct("fetched_at", "request_id", "trend_score"))
-    cells = (clean.groupBy(*run_keys, "obs_date", "term").agg(best.alias("_m"))
-             .select(*run_keys, "obs_date", "term", F.col("_m.trend_score").alias("trend_score")))
-    days = clean.groupBy(*run_keys).agg(F.collect_set("obs_date").alias("_days"))
-    terms = clean.select(*run_keys, "term").distinct()
-    grid = terms.join(days, run_keys).select(*run_keys, F.explode("_days").alias("obs_date"), "term")
-    return grid.join(cells, run_keys + ["obs_date", "term"], "left").select(
-        "run_date", "geo", "obs_date", "term", "trend_score")
+    cell = F.when(F.col("obs_date").isNotNull(), F.struct("obs_date", "_m.trend_score"))
+    by_term = (clean.groupBy(*run_keys, "obs_date", "term").agg(best.alias("_m"))
+               .groupBy(*run_keys, "term").agg(F.map_from_entries(F.collect_list(cell)).alias("_scores")))
+    days = (by_term.select(*run_keys, F.explode("_scores").alias("obs_date", "_score"))
+            .groupBy(*run_keys).agg(F.collect_set("obs_date").alias("_days")))
+    grid = by_term.join(days, run_keys).withColumn("obs_date", F.explode("_days"))
+    return grid.select(*run_keys, "obs_date", "term", F.col("_scores")[F.col("obs_date")].alias("trend_score"))
 
 
 def pivot_scores(cells: DataFrame, terms: list[str], index: list[str] | None = None) -> DataFrame:
