@@ -37,6 +37,20 @@ def test_token_files_round_trip(spark, scratch):
     assert token_files.read_token_files(empty).count() == 0
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        text = f.read()
+    texts = ["plain words, with. signs!! after$$$ them'", "it's x'.s a.b.. don't' a|b| 3.5. <a>,", "İstanbul ǅ ſ ß, ªº ॐ नमस्ते. x²",
+             "한국어 각각 ᄀ 가.", "..., '' a", "ΑΣ ΑΣ. aΣ,"]
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [token_files.WordEncoder(text).encode([t])[0] for t in texts] == expected
+    together = token_files.WordEncoder(text)
+    assert together.encode(texts) == expected
+    assert together.encode(texts) == expected  # now all words are known
+
+
 def test_damaged_document_is_noticed(scratch):
     path = f"{scratch}/one.zst"
     writer = token_files.TokenFileWriter(path)
