@@ -126,6 +126,11 @@ def test_run_counts_cover_every_stage(spark, root):
                                  "documents"}
     per_pair = counts.groupby(["run_date", "geo"]).size()
     assert (per_pair == 6).all()
+    found = {stage: dict(zip(zip(c.run_date, c.geo), c.n)) for stage, c in counts.groupby("stage")}
+    stored = Counter(_pdf(root, "catalog_snapshots").run_date)
+    assert found["snapshot_rows"] == {(day, geo): stored[day] for day, geo in found["snapshot_rows"]}
+    matched = Counter((r.run_date, r.geo) for r in matching.match_history(spark, root).select("run_date", "geo").collect())
+    assert found["matched_rows"] == found["documents"] == {pair: matched[pair] for pair in found["documents"]}
 
 
 def test_export_trends_json_parses_to_collected_scores(spark, root):

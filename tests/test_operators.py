@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from trendmatch.operators import matching, publish, terms
+from trendmatch.operators import matching, publish, reports, terms
+from trendmatch.operators.scores import merge_responses
 from trendmatch.sources import replies, trend_files
 
 RUN = dt.date(2024, 3, 2)
@@ -168,3 +169,50 @@ def test_repeated_key_last_wins_in_merge(spark):
         "reply_id bigint, feed_date date, batch_start bigint, batch_rows int, attempt int, model string, "
         "reply string, received_at timestamp_ntz")
     assert [(r.row_ord, r.seo_keyword) for r in merge_reply_mappings(df).collect()] == [(250, "z")]
+
+
+MATCHES = [
+    ("2024-03-02", "FR", "Beds", "CEDAR", "lit", 55),
+    ("2024-03-02", "FR", "Beds", "CEDAR", "chaise", 90),
+    ("2024-03-02", "FR", "Beds", "ELM", "chaise", 90),
+    ("2024-03-02", "FR", "Beds", None, "chaise", 90),
+    ("2024-03-02", "FR", "Chairs", "ALDER", "chaise", 90),
+    ("2024-03-02", "BE", "Chairs", "ALDER", "chaise", 10),
+]
+
+
+@pytest.fixture(scope="module")
+def matches(spark):
+    return spark.createDataFrame(
+        MATCHES, "date string, geo string, category string, name string, matched_keyword string, trend_score bigint")
+
+
+def test_product_interest_values(matches):
+    got = {(r.geo, r.category, r.name): (r.avg_score, r.max_score, r.n) for r in reports.product_interest(matches).collect()}
+    assert got == {("FR", "Beds", "CEDAR"): (72.5, 90, 2), ("FR", "Beds", "ELM"): (90.0, 90, 1), ("FR", "Beds", None): (90.0, 90, 1),
+                   ("FR", "Chairs", "ALDER"): (90.0, 90, 1), ("BE", "Chairs", "ALDER"): (10.0, 10, 1)}
+
+
+def test_category_rollup_values(matches):
+    got = {(r.level, r.geo, r.category): (r["rows"], r.avg_score, r.max_score)
+           for r in reports.category_interest_rollup(matches).collect()}
+    assert got == {("category", "FR", "Beds"): (4, 81.25, 90), ("category", "FR", "Chairs"): (1, 90.0, 90),
+                   ("category", "BE", "Chairs"): (1, 10.0, 10), ("geo", "FR", None): (5, 83.0, 90),
+                   ("geo", "BE", None): (1, 10.0, 10), ("all", None, None): (6, 425 / 6, 90)}
+
+
+def test_top_products_break_ties_by_name(matches):
+    got = {(r.geo, r.category, r.rank): r.name for r in reports.top_products_per_category(matches, k=2).collect()}
+    assert got == {("FR", "Beds", 1): "CEDAR", ("FR", "Beds", 2): "ELM", ("FR", "Chairs", 1): "ALDER", ("BE", "Chairs", 1): "ALDER"}
+
+
+def test_response_grid_values(spark):
+    before = RUN - dt.timedelta(days=1)
+    early, late = dt.datetime(2024, 3, 2, 8), dt.datetime(2024, 3, 2, 9)
+    rows = [(1, RUN, "FR", "lit", before, 10, early), (2, RUN, "FR", "lit", before, 20, late), (3, RUN, "FR", "lit", before, 30, late),
+            (1, RUN, "FR", "tv", RUN, None, early), (1, RUN, "FR", "table", None, 5, early), (4, RUN, "BE", "lit", RUN, 7, early)]
+    clean = spark.createDataFrame(rows, "request_id bigint, run_date date, geo string, term string, obs_date date, "
+                                        "trend_score bigint, fetched_at timestamp_ntz")
+    got = {(r.geo, r.obs_date, r.term): r.trend_score for r in merge_responses(clean).collect()}
+    assert got == {("FR", before, "lit"): 30, ("FR", RUN, "lit"): None, ("FR", before, "tv"): None, ("FR", RUN, "tv"): None,
+                   ("FR", before, "table"): None, ("FR", RUN, "table"): None, ("BE", RUN, "lit"): 7}
