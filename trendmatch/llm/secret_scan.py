@@ -1,10 +1,13 @@
 """Secrets in texts: fixed patterns, and a small network for what they miss.
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal
-strings.  Every other long run of characters with a digit in it is a candidate as well.  A
-convolutional network reads each candidate with the characters around it; it is trained
-on labelled findings, its output is calibrated to a probability, and the threshold for each kind of
-candidate is the highest one that still finds the asked share of the known secrets.
+strings.  Every other long run of characters with a digit in it is a candidate as well, unless it
+is surely harmless: words and numbers in prose, dates, paths and names in addresses.  A
+convolutional network reads each candidate with the signs around it; it learns to tell the
+patterns' findings from harmless runs, and nothing from the candidates, which may be either.  The words
+before a finding are hidden from it, as other secrets follow other words.  Its output is calibrated to a
+probability.  The threshold for each kind of candidate finds the asked share of the known secrets; as
+other secrets look less like them, it is the lowest one that lets no further harmless run pass.
 
 Offsets count characters, the end excluded.  Null and empty texts hold nothing.
 """
@@ -23,12 +26,20 @@ from trendmatch.llm.common import batch_function
 from trendmatch.llm.quality import isotonic
 
 KINDS = ("assign", "access", "hex", "model")
+HARMLESS = "harmless"
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# signs of equality count only as padding at the end, so that a name before a value isn't part of it
+_LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _DIGIT = re.compile(r"[0-9]")
+_SIGN_BEFORE = re.compile(r"""[:=]\x20*["']?\Z""")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9]{2,6}(?:-[0-9]{2}){0,2}Z?)?")
+_WORDS = re.compile(r"[+/_-]*(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+)(?:[+/_-]+(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+))*[+/_-]*")
+_NAMES = re.compile(r"[/_-]*[A-Z]?[a-z]*[0-9]{0,4}(?:[/_-]+[A-Z]?[a-z]*[0-9]{0,4})*")
+_MOST_DIGITS = 19  # of card and telephone numbers; recovery keys have more
+_WORD = re.compile(r"[^\W_]+")
 BEFORE, INSIDE, AFTER = 24, 40, 8
 LENGTH = BEFORE + INSIDE + AFTER
 
@@ -46,26 +57,60 @@ def base_findings(text: str) -> list[tuple[int, int, str]]:
 
 
 def context(text: str, start: int, end: int) -> str:
-    """The candidate's first characters and what surrounds it, at fixed places."""
+    """The candidate's first characters and what surrounds it, at fixed places; each word before it becomes one letter."""
+    before = _WORD.sub("a", text[max(start - 2 * BEFORE, 0):start])[-BEFORE:]
     inside = text[start:end][:INSIDE]
-    return text[max(start - BEFORE, 0):start].rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")
+    return before.rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")
+
+
+def known_context(text: str, start: int, end: int, kind: str) -> str | None:
+    """The context of a pattern's finding without what the pattern knows it by; None for a number, which may be harmless."""
+    if kind == "assign":
+        return context(text, _ASSIGN.match(text, start, end).start(2), end)
+    if kind == "access":
+        before = text[max(start - 2 * BEFORE, 0):start]
+        return context(before + text[start + 4:end + AFTER], len(before), len(before) + end - start - 4)
+    return None if text[start:end].isdigit() else context(text, start, end)
+
+
+def is_harmless(text: str, start: int, end: int) -> bool:
+    """Whether a long run is surely no secret."""
+    run = text[start:end]
+    if _DATE.fullmatch(run):
+        return True
+    if sum(map(str.isdigit, run)) > _MOST_DIGITS:
+        return False
+    if run.count("/") > 1 and _NAMES.fullmatch(run):
+        return True
+    if _SIGN_BEFORE.search(text[max(start - 8, 0):start]) and not run.startswith("//"):
+        return False
+    return bool(_WORDS.fullmatch(run) or text[end:end + 1] == "@" and _NAMES.fullmatch(run))
 
 
 def findings(text: str) -> list[dict]:
-    """All candidates of a text; ``known`` marks those that a pattern matches."""
-    base = base_findings(text)
-    found = [{"start": a, "end": b, "kind": kind, "known": True, "context": context(text, a, b)} for a, b, kind in base]
+    """The patterns' findings, other candidates (``model``) and harmless runs of a text.
+
+    ``secret`` says what the network learns from one: true, false, or null for nothing.
+    """
+    base, found = base_findings(text), []
+    for a, b, kind in base:
+        seen = known_context(text, a, b, kind)
+        found.append({"start": a, "end": b, "kind": kind, "secret": None if seen is None else True, "context": seen})
     n = 0
     spans = sorted((a, b) for a, b, _ in base)
     for m in _LONG_RUN.finditer(text):
         while n < len(spans) and spans[n][1] <= m.start():
             n += 1
-        if _DIGIT.search(m[0]) and not any(a < m.end() and b > m.start() for a, b in spans[n:n + 3]):
-            found.append({"start": m.start(), "end": m.end(), "kind": "model", "known": False, "context": context(text, *m.span())})
+        if any(a < m.end() and b > m.start() for a, b in spans[n:n + 3]):
+            continue
+        harmless = is_harmless(text, *m.span())
+        if harmless or _DIGIT.search(m[0]):
+            found.append({"start": m.start(), "end": m.end(), "kind": HARMLESS if harmless else "model",
+                          "secret": False if harmless else None, "context": context(text, *m.span())})
     return found
 
 
-FINDINGS = "array<struct<start: int, end: int, kind: string, known: boolean, context: string>>"
+FINDINGS = "array<struct<start: int, end: int, kind: string, secret: boolean, context: string>>"
 
 
 def findings_column(docs: DataFrame, text_col: str = "text") -> Column:
@@ -123,6 +168,20 @@ def shape(context_: str) -> str:
     return "digits" if inside.isdigit() else "hex" if not inside.strip("0123456789abcdefABCDEF") else "mixed"
 
 
+def thresholds(scores: np.ndarray, kinds: np.ndarray, secret: np.ndarray, harmless: np.ndarray, recall: float) -> dict[str, float]:
+    """The least probability that counts, by kind, from the numbers of secrets and harmless runs at each score."""
+    found = {}
+    for kind in ("digits", "hex", "mixed"):
+        known, others = ((n > 0) & (kinds == kind) if n[kinds == kind].any() else n > 0 for n in (secret, harmless))
+        order = np.argsort(scores[known])
+        missed = np.cumsum(secret[known][order])
+        high = scores[known][order][np.searchsorted(missed, (1 - recall) * missed[-1], side="right")]
+        passed_by = scores[others & (scores < high)]
+        # never below an even chance, however many more that would find
+        found[kind] = max(float(np.nextafter(passed_by.max(), 1) if len(passed_by) else high), 0.5)
+    return found
+
+
 def train(contexts: list[str], labels: list[bool], recall: float = 0.99, filters: int = 24, width: int = 5,
           epochs: int = 12, rate: float = 0.01, seed: int = 5) -> SecretNetwork:
     """Train on labelled findings; every fourth one only calibrates and sets the thresholds."""
@@ -158,24 +217,20 @@ def train(contexts: list[str], labels: list[bool], recall: float = 0.99, filters
     raw = net.raw(codes[held])
     rising = np.argsort(raw, kind="stable")
     net.knots, net.levels = isotonic(raw[rising], y[held][rising], np.ones(len(held)))
-    scores, kinds = np.interp(raw, net.knots, net.levels), np.array([shape(contexts[i]) for i in held])
-    for kind in ("digits", "hex", "mixed"):
-        known = np.sort(scores[(y[held] > 0) & (kinds == kind)])
-        known = known if len(known) else np.sort(scores[y[held] > 0])
-        # never below an even chance, however much recall that would add
-        net.thresholds[kind] = max(float(known[int((1 - recall) * len(known))]), 0.5)
+    kinds = np.array([shape(contexts[i]) for i in held])
+    net.thresholds = thresholds(np.interp(raw, net.knots, net.levels), kinds, y[held], 1 - y[held], recall)
     return net
 
 
 def train_on_findings(found: DataFrame, findings_col: str = "findings", most: int = 6000, **settings) -> SecretNetwork:
-    """Train on the findings of ``found``: what the patterns match against the other candidates.
+    """Train on the findings of ``found``: what the patterns match against what is surely harmless.
 
     ``most`` bounds how many of either are used; which ones depends on their characters alone.
     """
-    each = found.select(F.explode(findings_col).alias("f")).select("f.context", "f.known").distinct()
-    rows = [r for known in (True, False)
-            for r in each.filter(F.col("known") == known).orderBy(F.xxhash64("context"), "context").limit(most).collect()]
-    return train([r["context"] for r in rows], [r["known"] for r in rows], **settings)
+    each = found.select(F.explode(findings_col).alias("f")).select("f.context", "f.secret").distinct()
+    rows = [r for secret in (True, False)
+            for r in each.filter(F.col("secret") == secret).orderBy(F.xxhash64("context"), "context").limit(most).collect()]
+    return train([r["context"] for r in rows], [r["secret"] for r in rows], **settings)
 
 
 def secrets_column(found: DataFrame, net: SecretNetwork, findings_col: str = "findings") -> Column:
@@ -185,9 +240,9 @@ def secrets_column(found: DataFrame, net: SecretNetwork, findings_col: str = "fi
     def of(column: pd.Series) -> pd.Series:
         model, out = shared.value, []
         for row in column:
-            new = [f for f in row if not f["known"]]
+            new = [f for f in row if f["kind"] == "model"]
             sure = model.probability([f["context"] for f in new]) if new and model.thresholds else []
-            keep = [f for f in row if f["known"]] + [
+            keep = [f for f in row if f["kind"] not in ("model", HARMLESS)] + [
                 f for f, p in zip(new, sure) if p >= model.thresholds[shape(f["context"])]]
             out.append(sorted(({"start": f["start"], "end": f["end"], "kind": f["kind"]} for f in keep),
                               key=lambda f: (f["start"], KINDS.index(f["kind"]))))
