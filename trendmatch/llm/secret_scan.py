@@ -135,6 +135,9 @@ def encode(contexts: list[str]) -> np.ndarray:
     return np.stack([shapes, np.where(letter < 26, letter + _N_SHAPES, shapes)], axis=2)
 
 
+ODDS, BINS = 20, 1000
+
+
 @dataclass
 class SecretNetwork:
     """One convolution over characters, the maximum over all places, and a linear layer."""
@@ -155,12 +158,30 @@ class SecretNetwork:
         return np.maximum(np.take_along_axis(answers, at[:, None], axis=1)[:, 0], 0), at
 
     def raw(self, codes: np.ndarray) -> np.ndarray:
+        """The log odds before calibration."""
         sums = [self.peaks(codes[k:k + 512])[0] @ self.out for k in range(0, len(codes), 512)]
-        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *sums]) + self.shift, -30, 30)))
+        return np.clip(np.concatenate([np.zeros(0), *sums]) + self.shift, -ODDS, ODDS)
 
     def probability(self, contexts: list[str]) -> np.ndarray:
         return np.interp(self.raw(encode(contexts)), self.knots, self.levels)
 
+    def bins(self, contexts: list[str]) -> np.ndarray:
+        """Each finding's step of the log odds, from 0 to BINS."""
+        return np.round((self.raw(encode(contexts)) / ODDS + 1) / 2 * BINS).astype(int)
+
+    def calibrate(self, counts: pd.DataFrame, recall: float) -> None:
+        """Set the curve and thresholds from the numbers of secrets and harmless runs (``secret``, ``harmless``) by ``bin`` and ``kind``.
+
+        Without either nothing is set, and nothing is added to the patterns' findings.
+        """
+        if not len(counts) or not counts["secret"].sum() or not counts["harmless"].sum():
+            return
+        steps = counts.groupby("bin")[["secret", "harmless"]].sum()
+        at = (steps.index.to_numpy() / BINS * 2 - 1) * ODDS
+        self.knots, self.levels = isotonic(at, steps["secret"].to_numpy(float), steps.sum(axis=1).to_numpy(float))
+        scores = np.interp((counts["bin"].to_numpy() / BINS * 2 - 1) * ODDS, self.knots, self.levels)
+        self.thresholds = thresholds(scores, *(counts[c].to_numpy() for c in ("kind", "secret", "harmless")), recall)
+
 
 def shape(context_: str) -> str:
     """The kind of candidate that a threshold is for: digits only, hexadecimal, or mixed."""
@@ -182,24 +203,33 @@ def thresholds(scores: np.ndarray, kinds: np.ndarray, secret: np.ndarray, harmle
     return found
 
 
-def train(contexts: list[str], labels: list[bool], recall: float = 0.99, filters: int = 24, width: int = 5,
-          epochs: int = 12, rate: float = 0.01, seed: int = 5) -> SecretNetwork:
+def train(contexts: list[str], labels: list[bool], recall: float = 0.99, seed: int = 5, **settings) -> SecretNetwork:
     """Train on labelled findings; every fourth one only calibrates and sets the thresholds."""
+    order, y = np.random.default_rng(seed).permutation(len(labels)), np.array(labels, bool)
+    held, taught = order[::4], order[np.arange(len(y)) % 4 > 0]
+    net = learn([contexts[i] for i in taught], y[taught], seed=seed, **settings)
+    seen = [contexts[i] for i in held]
+    net.calibrate(pd.DataFrame({"bin": net.bins(seen), "kind": [*map(shape, seen)], "secret": y[held] * 1, "harmless": ~y[held] * 1}), recall)
+    return net
+
+
+def learn(contexts: list[str], labels: list[bool], filters: int = 24, width: int = 5, epochs: int = 12, rate: float = 0.01,
+          seed: int = 5) -> SecretNetwork:
+    """Fit the weights, both classes counting the same in all."""
     rng = np.random.default_rng(seed)
     net = SecretNetwork(rng.normal(0, 0.2, (width, _N_CODES, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
     codes, y = encode(contexts), np.array(labels, float)
-    order = rng.permutation(len(y))
-    held, learn = order[::4], order[np.arange(len(y)) % 4 > 0]
-    if not 0 < y[learn].sum() < len(learn) or not 0 < y[held].sum() < len(held):
-        return net  # without thresholds nothing is added to the patterns' findings
-    weights = np.where(y > 0, 0.5 / y[learn].mean(), 0.5 / (1 - y[learn].mean()))
+    if not 0 < y.sum() < len(y):
+        return net
+    order = np.arange(len(y))
+    weights = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     values = [net.taps, net.bias, net.out, np.zeros(1)]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
     step = 0
     for _ in range(epochs):
-        rng.shuffle(learn)
-        for k in range(0, len(learn), 64):
-            rows = learn[k:k + 64]
+        rng.shuffle(order)
+        for k in range(0, len(order), 64):
+            rows = order[k:k + 64]
             peaks, at = net.peaks(codes[rows])
             net.shift = float(values[3][0])
             error = (1 / (1 + np.exp(-np.clip(peaks @ net.out + net.shift, -30, 30))) - y[rows]) * weights[rows] / len(rows)
@@ -214,23 +244,30 @@ def train(contexts: list[str], labels: list[bool], recall: float = 0.99, filters
                 s += 0.001 * (slope ** 2 - s)
                 v -= rate * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
     net.shift = float(values[3][0])
-    raw = net.raw(codes[held])
-    rising = np.argsort(raw, kind="stable")
-    net.knots, net.levels = isotonic(raw[rising], y[held][rising], np.ones(len(held)))
-    kinds = np.array([shape(contexts[i]) for i in held])
-    net.thresholds = thresholds(np.interp(raw, net.knots, net.levels), kinds, y[held], 1 - y[held], recall)
     return net
 
 
-def train_on_findings(found: DataFrame, findings_col: str = "findings", most: int = 6000, **settings) -> SecretNetwork:
+def train_on_findings(found: DataFrame, findings_col: str = "findings", most: int = 6000, recall: float = 0.99,
+                      **settings) -> SecretNetwork:
     """Train on the findings of ``found``: what the patterns match against what is surely harmless.
 
-    ``most`` bounds how many of either are used; which ones depends on their characters alone.
+    ``most`` bounds how many of either the weights are fitted on; which ones depends on their characters
+    alone.  A fourth of all contexts is never fitted on, and every finding with one of them counts for the
+    calibration and the thresholds, so these follow the true shares however large the table is.
     """
-    each = found.select(F.explode(findings_col).alias("f")).select("f.context", "f.secret").distinct()
+    each = found.select(F.explode(findings_col).alias("f")).select("f.context", "f.secret").filter("secret is not null")
+    held = F.crc32(F.col("context").cast("binary")) % 4 == 0
+    taught = each.filter(~held).distinct()
     rows = [r for secret in (True, False)
-            for r in each.filter(F.col("secret") == secret).orderBy(F.xxhash64("context"), "context").limit(most).collect()]
-    return train([r["context"] for r in rows], [r["secret"] for r in rows], **settings)
+            for r in taught.filter(F.col("secret") == secret).orderBy(F.xxhash64("context"), "context").limit(most).collect()]
+    net = learn([r["context"] for r in rows], [r["secret"] for r in rows], **settings)
+    shared = found.sparkSession.sparkContext.broadcast(net)
+    place = batch_function(found, lambda contexts: pd.DataFrame({"bin": shared.value.bins([*contexts]), "kind": [*map(shape, contexts)]}),
+                           "struct<bin: int, kind: string>")
+    counts = (each.filter(held).select(place("context").alias("p"), "secret").groupBy("p.bin", "p.kind")
+              .agg(F.count_if("secret").alias("secret"), F.count_if(~F.col("secret")).alias("harmless")).collect())  # 3 (BINS + 1) at most
+    net.calibrate(pd.DataFrame([r.asDict() for r in counts]), recall)
+    return net
 
 
 def secrets_column(found: DataFrame, net: SecretNetwork, findings_col: str = "findings") -> Column:
