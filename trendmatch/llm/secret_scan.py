@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and a small network for what they miss.
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal
-strings.  Every other long run of characters with a digit in it is a candidate as well, unless it
-is surely harmless: words and numbers in prose, dates, paths and names in addresses.  A
+strings.  Every other run of twelve and more characters is a candidate as well if it has a digit or
+follows an assignment sign, unless it is surely harmless: words and numbers in prose, dates, paths and names in addresses.  A
 convolutional network reads each candidate with the signs around it; it learns to tell the
 patterns' findings from harmless runs, and nothing from the candidates, which may be either.  The words
 before a finding are hidden from it, as other secrets follow other words.  Its output is calibrated to a
@@ -31,17 +31,18 @@ _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-# signs of equality count only as padding at the end, so that a name before a value isn't part of it
-_LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# What follows an assignment sign, with the same characters as in the patterns, or any other run.  There, signs of
+# equality count only as padding at the end, so that a name before a value isn't part of it.
+_LONG_RUN = re.compile(r"""[:=]\x20*["']?(?!//)([A-Za-z0-9+/_.=-]{12,})"""
+                       r"""|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{12,}(?:==(?![A-Za-z0-9+/_."'=-])|=(?![\x20A-Za-z0-9+/_."'=-]))?)""")
 _DIGIT = re.compile(r"[0-9]")
-_SIGN_BEFORE = re.compile(r"""[:=]\x20*["']?\Z""")
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9]{2,6}(?:-[0-9]{2}){0,2}Z?)?")
 _WORDS = re.compile(r"[+/_-]*(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+)(?:[+/_-]+(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+))*[+/_-]*")
 _NAMES = re.compile(r"[/_-]*[A-Z]?[a-z]*[0-9]{0,4}(?:[/_-]+[A-Z]?[a-z]*[0-9]{0,4})*")
 _MOST_DIGITS = 19  # of card and telephone numbers; recovery keys have more
 _WORD = re.compile(r"[^\W_]+")
-BEFORE, INSIDE, AFTER = 24, 40, 8
-LENGTH = BEFORE + INSIDE + AFTER
+BEFORE, AFTER = 24, 8
+PIECE = 256  # characters that the network reads at a time
 
 
 def base_findings(text: str) -> list[tuple[int, int, str]]:
@@ -57,10 +58,9 @@ def base_findings(text: str) -> list[tuple[int, int, str]]:
 
 
 def context(text: str, start: int, end: int) -> str:
-    """The candidate's first characters and what surrounds it, at fixed places; each word before it becomes one letter."""
+    """The whole candidate between what surrounds it, of fixed lengths; each word before it becomes one letter."""
     before = _WORD.sub("a", text[max(start - 2 * BEFORE, 0):start])[-BEFORE:]
-    inside = text[start:end][:INSIDE]
-    return before.rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")
+    return before.rjust(BEFORE, "\0") + text[start:end] + text[end:end + AFTER].ljust(AFTER, "\0")
 
 
 def known_context(text: str, start: int, end: int, kind: str) -> str | None:
@@ -73,8 +73,8 @@ def known_context(text: str, start: int, end: int, kind: str) -> str | None:
     return None if text[start:end].isdigit() else context(text, start, end)
 
 
-def is_harmless(text: str, start: int, end: int) -> bool:
-    """Whether a long run is surely no secret."""
+def is_harmless(text: str, start: int, end: int, assigned: bool) -> bool:
+    """Whether a long run is surely no secret; after an assignment sign, words and numbers can be one."""
     run = text[start:end]
     if _DATE.fullmatch(run):
         return True
@@ -82,9 +82,7 @@ def is_harmless(text: str, start: int, end: int) -> bool:
         return False
     if run.count("/") > 1 and _NAMES.fullmatch(run):
         return True
-    if _SIGN_BEFORE.search(text[max(start - 8, 0):start]) and not run.startswith("//"):
-        return False
-    return bool(_WORDS.fullmatch(run) or text[end:end + 1] == "@" and _NAMES.fullmatch(run))
+    return not assigned and bool(_WORDS.fullmatch(run) or text[end:end + 1] == "@" and _NAMES.fullmatch(run))
 
 
 def findings(text: str) -> list[dict]:
@@ -99,14 +97,16 @@ def findings(text: str) -> list[dict]:
     n = 0
     spans = sorted((a, b) for a, b, _ in base)
     for m in _LONG_RUN.finditer(text):
-        while n < len(spans) and spans[n][1] <= m.start():
+        assigned = m[1] is not None
+        start, end = m.span(1 if assigned else 2)
+        while n < len(spans) and spans[n][1] <= start:
             n += 1
-        if any(a < m.end() and b > m.start() for a, b in spans[n:n + 3]):
+        if any(a < end and b > start for a, b in spans[n:n + 3]) or not _WORD.search(m[0]):
             continue
-        harmless = is_harmless(text, *m.span())
-        if harmless or _DIGIT.search(m[0]):
-            found.append({"start": m.start(), "end": m.end(), "kind": HARMLESS if harmless else "model",
-                          "secret": False if harmless else None, "context": context(text, *m.span())})
+        harmless = is_harmless(text, start, end, assigned)
+        if harmless or assigned or _DIGIT.search(m[0]):
+            found.append({"start": start, "end": end, "kind": HARMLESS if harmless else "model",
+                          "secret": False if harmless else None, "context": context(text, start, end)})
     return found
 
 
@@ -124,15 +124,25 @@ for _code, _letters in enumerate(("\0", " \t\r\n", "0123456789", "abcdef", "ABCD
                                   "GHIJKLMNOPQRSTUVWXYZ", "=", ":", "\"'", "+/_-", ".,;")):
     _CODES[[ord(c) for c in _letters]] = _code
 _N_SHAPES = 13
-_N_CODES = _N_SHAPES + 26
+_FILLED = _N_SHAPES + 26  # beyond the end of a piece
+_N_CODES = _FILLED + 1
+
 
+def encode(contexts: list[str], overlap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of PIECE characters that cover each context, and the context that each piece is of.
 
-def encode(contexts: list[str]) -> np.ndarray:
-    """Two codes for each character: its class, and which letter it is in either case (or the class again)."""
-    points = np.array([[min(ord(c), 127) for c in x] for x in contexts], np.uint8).reshape(-1, LENGTH)
+    Neighbouring pieces share ``overlap`` characters.  Each character has two codes: its class, and which letter it is in
+    either case (or the class again).
+    """
+    cut = [(x[k:k + PIECE], n) for n, x in enumerate(contexts) for k in range(0, max(len(x) - overlap, 1), PIECE - overlap)]
+    longest = max((len(x) for x, _ in cut), default=0)
+    points = np.frombuffer("".join(x.ljust(longest, "\0") for x, _ in cut).encode("utf-32-le"), np.uint32)
+    points = np.minimum(points, 127).astype(np.uint8).reshape(len(cut), longest)
     letter = (points | 32) - 97
     shapes = _CODES[points]
-    return np.stack([shapes, np.where(letter < 26, letter + _N_SHAPES, shapes)], axis=2)
+    codes = np.stack([shapes, np.where(letter < 26, letter + _N_SHAPES, shapes)], axis=2)
+    codes[np.arange(longest) >= np.array([len(x) for x, _ in cut], int)[:, None]] = _FILLED
+    return codes, np.array([n for _, n in cut], int)
 
 
 ODDS, BINS = 20, 1000
@@ -154,20 +164,28 @@ class SecretNetwork:
         """The strongest answer of each filter, and where it is."""
         places = codes.shape[1] - len(self.taps) + 1
         answers = sum(tap[codes[:, t:t + places, c]] for t, tap in enumerate(self.taps) for c in (0, 1)) + self.bias
+        answers[codes[:, len(self.taps) - 1:, 0] == _FILLED] = -np.inf
         at = answers.argmax(axis=1)
         return np.maximum(np.take_along_axis(answers, at[:, None], axis=1)[:, 0], 0), at
 
-    def raw(self, codes: np.ndarray) -> np.ndarray:
+    def raw(self, contexts: list[str]) -> np.ndarray:
         """The log odds before calibration."""
-        sums = [self.peaks(codes[k:k + 512])[0] @ self.out for k in range(0, len(codes), 512)]
-        return np.clip(np.concatenate([np.zeros(0), *sums]) + self.shift, -ODDS, ODDS)
+        peaks = np.zeros((len(contexts), len(self.out)))
+        order = sorted(range(len(contexts)), key=lambda i: len(contexts[i]))  # pieces of like lengths need little padding
+        while order:
+            most = max(2 ** 20 // max(len(contexts[order[-1]]), 4096), 1)
+            rows, order = np.array(order[-most:]), order[:-most]
+            codes, of = encode([contexts[i] for i in rows], len(self.taps) - 1)
+            for j in range(0, len(codes), 256):
+                np.maximum.at(peaks, rows[of[j:j + 256]], self.peaks(codes[j:j + 256])[0])
+        return np.clip(peaks @ self.out + self.shift, -ODDS, ODDS)
 
     def probability(self, contexts: list[str]) -> np.ndarray:
-        return np.interp(self.raw(encode(contexts)), self.knots, self.levels)
+        return np.interp(self.raw(contexts), self.knots, self.levels)
 
     def bins(self, contexts: list[str]) -> np.ndarray:
         """Each finding's step of the log odds, from 0 to BINS."""
-        return np.round((self.raw(encode(contexts)) / ODDS + 1) / 2 * BINS).astype(int)
+        return np.round((self.raw(contexts) / ODDS + 1) / 2 * BINS).astype(int)
 
     def calibrate(self, counts: pd.DataFrame, recall: float) -> None:
         """Set the curve and thresholds from the numbers of secrets and harmless runs (``secret``, ``harmless``) by ``bin`` and ``kind``.
@@ -185,7 +203,7 @@ class SecretNetwork:
 
 def shape(context_: str) -> str:
     """The kind of candidate that a threshold is for: digits only, hexadecimal, or mixed."""
-    inside = context_[BEFORE:BEFORE + INSIDE].rstrip("\0")
+    inside = context_[BEFORE:-AFTER]
     return "digits" if inside.isdigit() else "hex" if not inside.strip("0123456789abcdefABCDEF") else "mixed"
 
 
@@ -215,10 +233,10 @@ def train(contexts: list[str], labels: list[bool], recall: float = 0.99, seed: i
 
 def learn(contexts: list[str], labels: list[bool], filters: int = 24, width: int = 5, epochs: int = 12, rate: float = 0.01,
           seed: int = 5) -> SecretNetwork:
-    """Fit the weights, both classes counting the same in all."""
+    """Fit the weights, both classes counting the same in all; of each context the first PIECE characters teach."""
     rng = np.random.default_rng(seed)
     net = SecretNetwork(rng.normal(0, 0.2, (width, _N_CODES, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
-    codes, y = encode(contexts), np.array(labels, float)
+    codes, y = encode([c[:PIECE] for c in contexts])[0], np.array(labels, float)
     if not 0 < y.sum() < len(y):
         return net
     order = np.arange(len(y))
@@ -257,7 +275,7 @@ def train_on_findings(found: DataFrame, findings_col: str = "findings", most: in
     """
     each = found.select(F.explode(findings_col).alias("f")).select("f.context", "f.secret").filter("secret is not null")
     held = F.crc32(F.col("context").cast("binary")) % 4 == 0
-    taught = each.filter(~held).distinct()
+    taught = each.filter(~held).select(F.substring("context", 1, PIECE).alias("context"), "secret").distinct()
     rows = [r for secret in (True, False)
             for r in taught.filter(F.col("secret") == secret).orderBy(F.xxhash64("context"), "context").limit(most).collect()]
     net = learn([r["context"] for r in rows], [r["secret"] for r in rows], **settings)
