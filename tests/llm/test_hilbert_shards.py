@@ -41,3 +41,11 @@ def test_shards_span_small_ranges(spark):
             kept.append(value)
     # each of 16 shards is about a quarter of the range wide and a quarter high
     assert sum(max(x) - min(x) for pair in spans.values() for x in pair) / 32 < 0.35 * 2000
+
+
+def test_texts_that_start_alike_are_told_apart(spark):
+    docs = spark.range(3200).selectExpr("id as doc_id", "'t' as text", "concat('https://www.example.com/', id % 16) as source")
+    sources = defaultdict(set)
+    for r in assign_shards(docs, ["source"]).collect():
+        sources[r["shard"]].add(r["id"] % 16)
+    assert [len(s) for s in sources.values()] == [1] * 16

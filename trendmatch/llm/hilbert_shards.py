@@ -5,35 +5,51 @@ cell of a grid.  A Hilbert curve visits all cells, always going on to a neighbou
 their cell's place on the curve and cut into runs of equal length.  Each run then spans a
 small range of every column, so readers can skip most shards by the ranges in their footers.
 
-Nulls take the first step of a column.  Text columns are ordered by their first seven
-bytes.  Rows in one cell are ordered by id, null ids first.
+Nulls take the first step of a column.  Text columns are ordered by their whole values.
+Rows in one cell are ordered by id, null ids first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmatch.llm.common import stored
 from trendmatch.operators.ordering import with_dense_index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    if df.schema[column].dataType.typeName() != "string":
-        return F.col(column).cast("double")
-    start = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _text_cuts(df: DataFrame, column: str, steps: int) -> list[str]:
+    """The values, ``steps`` at most, with which a further equal share of the rows is reached."""
+    counts = df.select(F.col(column).alias("value")).filter("value is not null").groupBy("value").count()
+    # written first: the parts' sums and the sums within them have to see the same parts
+    ranged = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    before, total = {}, 0
+    for part, n in sorted(tuple(r) for r in ranged.groupBy("part").agg(F.sum("count")).collect()):
+        before[part], total = total, total + n
+    if not total:
+        return []
+    offset = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("part")]
+    upto = offset + F.sum("count").over(Window.partitionBy("part").orderBy("value"))
+    reached = ranged.select("value", "count", upto.alias("upto")).filter(
+        F.expr(f"upto * {steps} div {total} > (upto - count) * {steps} div {total}"))
+    return [r["value"] for r in reached.select("value").collect()]
 
 
 def with_grid_cell(df: DataFrame, columns: list[str], bits: int) -> DataFrame:
     """Add ``x0``, ``x1``, ...: each column's step, from 0 to 2^bits - 1."""
-    numbers = df.withColumns({f"x{i}": _as_number(df, c) for i, c in enumerate(columns)})
     steps = 1 << bits
+    texts = {c for c in columns if df.schema[c].dataType.typeName() == "string"}
+    values = {c: F.col(c) if c in texts else F.col(c).cast("double") for c in columns}
     shares = [k / steps for k in range(1, steps)]
-    bounds = numbers.agg(*[F.percentile_approx(f"x{i}", shares, 10 * steps) for i in range(len(columns))]).first()
-    for i, cuts in enumerate(bounds):
-        passed = [(F.col(f"x{i}") > cut).cast("int") for cut in sorted(set(cuts or []))]
-        numbers = numbers.withColumn(f"x{i}", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))
-    return numbers
+    numbers = [c for c in columns if c not in texts]
+    found = df.agg(*[F.percentile_approx(values[c], shares, 10 * steps) for c in numbers]).first() if numbers else []
+    bounds = dict(zip(numbers, found)) | {c: _text_cuts(df, c, steps) for c in texts}
+    cells = {}
+    for i, c in enumerate(columns):
+        # the highest value of a text column can be a cut as well, which nothing passes
+        passed = [(values[c] > cut).cast("int") for cut in sorted(set(bounds[c] or []))]
+        cells[f"x{i}"] = F.coalesce(sum(passed, F.lit(0)), F.lit(0))
+    return df.withColumns(cells)
 
 
 def hilbert_index(axes: list[str], bits: int) -> Column:
