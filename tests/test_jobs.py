@@ -367,3 +367,11 @@ def test_export_trends_json_writes_one_file_per_run_and_market(spark, medium, sc
         run = folder.split("run_date=")[1].split("/")[0]
         geo = folder.split("geo=")[1].split("/")[0]
         assert records == by_key[(run, geo)]
+
+
+def test_match_of_a_missing_run_keeps_stored_rows(spark, small, scratch):
+    kept = os.path.join(scratch, "combined", "geo=FR", "run_date=1999-01-01")
+    spark.range(3).write.parquet(kept)
+    with pytest.raises(FileNotFoundError, match="1999-01-01"):
+        matching.match_products(spark, small, "1999-01-01", "FR", out=scratch)
+    assert spark.read.parquet(kept).count() == 3

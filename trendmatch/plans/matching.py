@@ -21,9 +21,12 @@ HISTORY_COLUMNS = ["geo"] + matching.COMBINED_COLUMNS
 
 
 def _run_inputs(spark: SparkSession, root: str, run_date, geo: str):
+    """The run's date, catalog and scores; asking for a run without a stored catalog is an error."""
     day = parse_run_date(run_date) if run_date is not None else latest_run_with_trends(spark, root, geo)
     files = read_table(spark, root, "trend_files").where((F.col("run_date") == F.lit(day)) & (F.col("geo") == geo))
     catalog = snapshots(spark, root).where(F.col("run_date") == F.lit(day))
+    if run_date is not None and catalog.isEmpty():
+        raise FileNotFoundError(f"no stored catalog for run {day}: {root}")
     return day, catalog, tf.format_trends(files)
 
 
