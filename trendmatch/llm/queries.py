@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmatch.llm import (byte_bpe, decontaminate, hilbert_shards, line_windows, metric_search, quality, secret_scan,
-                            simhash, token_files, warc)
+from trendmatch.llm import (byte_bpe, decontaminate, hilbert_shards, line_windows, metric_search, quality, quality_rules,
+                            secret_scan, simhash, token_files, warc)
 from trendmatch.llm.common import stored
 
 
@@ -105,3 +105,12 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     return spans.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def form_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's counts for the form rules, and whether it keeps to them and compresses as prose does."""
+    docs = _table(spark, root, "documents")
+    found = docs.select("doc_id", quality_rules.measures_column(docs).alias("found"))
+    failed = quality_rules.too_few_or_repeated(F.col("found"))
+    return found.select("doc_id", "found.*", failed.alias("base_failed"),
+                        (~failed & quality_rules.within_bands(F.col("found"))).alias("kept"))
