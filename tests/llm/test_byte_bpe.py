@@ -58,3 +58,9 @@ def test_documents_equal_the_merging_encoder(spark, small):
         ids = np.array(own.encode_ordinary(texts[r["doc_id"]] or ""), "<u4")
         assert (r["n_tokens"], r["ids_sha256"]) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert r["decoded_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_one_long_run(coders):
+    pairs, own = coders
+    for text in ("-" * 200_001, "ab" * 50_000):
+        assert np.frombuffer(pairs.encode(text), "<u4").tolist() == own.encode_ordinary(text)

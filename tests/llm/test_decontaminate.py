@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from trendmatch.llm import decontaminate as dc
 
@@ -56,3 +57,11 @@ def test_passage_is_located(spark):
     assert passage["item_id"] == 9
     # up to three words around a passage may count as replaced ones
     assert 0 <= passage["first_word"] <= 3 and 32 <= passage["last_word"] <= 34
+
+
+def test_repeated_words_are_compared_once_for_each_shift():
+    # as in tables of numbers
+    start = time.perf_counter()
+    assert dc.Benchmark.build([(1, "0 " * 200)]).find("0 " * 2000) == {0: (0, 1999)}
+    assert dc.Benchmark.build([(1, "0 1 7 " * 100)]).find("x " * 20 + "0 1 7 " * 1000) == {0: (17, 3019)}
+    assert time.perf_counter() - start < 1

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -43,12 +44,22 @@ def test_words_are_encoded_as_the_tokenizer_does():
     with open(path, encoding="utf-8") as f:
         text = f.read()
     texts = ["plain words, with. signs!! after$$$ them'", "it's x'.s a.b.. don't' a|b| 3.5. <a>,", "İstanbul ǅ ſ ß, ªº ॐ नमस्ते. x²",
-             "한국어 각각 ᄀ 가.", "..., '' a", "ΑΣ ΑΣ. aΣ,"]
-    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+             "한국어 각각 ᄀ 가.", "..., '' a", "ΑΣ ΑΣ. aΣ,", "TÜRKİYE CUMHURİYETİ, İ. İ'x"]
+    # words and signs of many scripts, at random
+    rng = random.Random(8)
+    letters = [chr(c) for c in (*range(33, 0x250), *range(0x370, 0x400), *range(0x5d0, 0x5eb), *range(0x900, 0x970), *range(0xe00, 0xe50),
+                                *range(0x1e00, 0x1f00), *range(0x300, 0x330), *range(0x3040, 0x30a0))]
+    mixed = ["".join(rng.choice([rng.choice(letters), rng.choice("aİıſßΣ.,'!- ")]) for _ in range(rng.randrange(40))) for _ in range(4000)]
+
+    def plain(some):
+        return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
+
+    expected = plain(texts)
     assert [token_files.WordEncoder(text).encode([t])[0] for t in texts] == expected
     together = token_files.WordEncoder(text)
     assert together.encode(texts) == expected
     assert together.encode(texts) == expected  # now all words are known
+    assert [t for t, a, b in zip(mixed, together.encode(mixed), plain(mixed)) if a != b] == []
 
 
 def test_damaged_document_is_noticed(scratch):

@@ -2,7 +2,7 @@ import itertools
 import zlib
 from collections import defaultdict
 
-from trendmatch.llm.hilbert_shards import assign_shards, hilbert_index
+from trendmatch.llm.hilbert_shards import assign_shards, hilbert_index, with_grid_cell
 
 
 def test_curve_visits_neighbours(spark):
@@ -49,3 +49,13 @@ def test_texts_that_start_alike_are_told_apart(spark):
     for r in assign_shards(docs, ["source"]).collect():
         sources[r["shard"]].add(r["id"] % 16)
     assert [len(s) for s in sources.values()] == [1] * 16
+
+
+def test_each_row_gets_the_shard_of_its_place_on_the_curve(spark):
+    rows = [(n * 5 % 2048, "t", n * 7 % 90, n // 64) for n in range(2048)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, a int, b int")
+    cells = with_grid_cell(docs, ["a", "b"], 5).select("doc_id", "x0", "x1", hilbert_index(["x0", "x1"], 5).alias("place")).collect()
+    assert len({(r["x0"], r["x1"]) for r in cells}) > 900
+    ordered = sorted((r["place"], r["doc_id"]) for r in cells)
+    expected = {i: (n // 128, n % 128) for n, (_, i) in enumerate(ordered)}
+    assert {r["id"]: (r["shard"], r["slot"]) for r in assign_shards(docs, ["a", "b"]).collect()} == expected

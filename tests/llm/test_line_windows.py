@@ -40,3 +40,9 @@ def test_passage_shared_by_many_documents(spark):
     texts = dict(remove_repeated_lines(docs).collect())
     assert passage in texts[0]
     assert all(texts[n] == f"own {n}\nlast {n}" for n in range(1, 500))
+
+
+def test_lines_that_differ_by_a_tab(spark):
+    docs = spark.createDataFrame([(1, "a\tb\nc\td\ne\tf"), (2, "a b\nc d\ne f"), (3, "\ta\tb \nc\td\r\ne\tf")], "doc_id long, text string")
+    texts = dict(remove_repeated_lines(docs).collect())
+    assert texts == {1: "a\tb\nc\td\ne\tf", 2: "a b\nc d\ne f", 3: ""}

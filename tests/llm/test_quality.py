@@ -45,3 +45,20 @@ def test_odd_rows(spark):
     model = quality.fit_from_labels(described, labels.limit(0))
     assert {r["s"] for r in described.select(quality.score_column(described, model, "statistics").alias("s")).collect()} == {0.5}
     assert described.limit(0).select(quality.score_column(described, model, "statistics")).count() == 0
+
+
+def test_fit_equals_a_direct_one(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.random((600, quality.N_STATISTICS))
+    labels = (rows[:, 0] + rows[:, 1] > 1).astype(int)
+    calibrate = np.arange(600) % 4 == 0
+    frame = spark.createDataFrame([*zip(rows.tolist(), labels.tolist(), calibrate.tolist())],
+                                  "statistics array<double>, label int, calibrate boolean").repartition(7)
+    model = quality.fit_quality(frame, n_features=40)
+    taught = rows[~calibrate]
+    assert np.allclose(model.mean, taught.mean(axis=0)) and np.allclose(model.scale, taught.std(axis=0))
+    x = model.features(taught)
+    penalty = np.diag([1e-9] + [0.1] * 40)
+    assert np.allclose(model.weights, np.linalg.solve(x.T @ x + penalty, x.T @ labels[~calibrate]), atol=1e-6)
+    held = np.argsort(model.raw(rows[calibrate]))
+    assert (np.diff(model.score(rows[calibrate])[held]) >= 0).all()

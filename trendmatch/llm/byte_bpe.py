@@ -17,6 +17,7 @@ null text has none, like an empty one.  No string counts as a special token.
 from __future__ import annotations
 
 import base64
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -29,7 +30,7 @@ from trendmatch.llm.common import batch_function
 
 #: How the public rank files expect a text to be split before it is encoded.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE = 1 << 19, 1 << 20, 100
+_MOST_PIECES, _MOST_PAIRS, _LONG_PIECE, _LISTED_PIECE = 1 << 19, 1 << 20, 100, 1 << 16
 _NEVER = 1 << 62
 
 
@@ -118,11 +119,18 @@ class BytePairs:
             return [self.ranks[text]]
         size = len(text)
         # by the number of bytes after a match's start; of those at one place the longest comes first, and has to win
-        longest = dict([*self.automaton.iter(text[::-1])][::-1])
+        if size <= _LISTED_PIECE:
+            longest = dict([*self.automaton.iter(text[::-1])][::-1]).get
+        else:  # a list of all matches would take several hundred bytes for each one of the text
+            matches = array("q", [-1]) * size
+            for place, found in self.automaton.iter(text[::-1]):
+                if matches[place] < 0:
+                    matches[place] = found
+            longest = lambda place, _: matches[place]
         dead = set()  # places from which no encoding goes on
         sizes, fits = self.sizes, self.fits
         tokens: list[int] = []
-        at, token = 0, longest.get(size - 1, -1)
+        at, token = 0, longest(size - 1, -1)
         while at < size:
             while token >= 0:
                 end = at + sizes[token]
@@ -132,7 +140,7 @@ class BytePairs:
             if token >= 0:
                 tokens.append(token)
                 at = end
-                token = longest.get(size - 1 - at, -1)
+                token = longest(size - 1 - at, -1)
             elif tokens:
                 dead.add(at)
                 last = tokens.pop()

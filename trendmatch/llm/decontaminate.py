@@ -18,7 +18,9 @@ no passage.  Equal items count once, under their smallest id.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmatch.llm.common import batch_function
+from trendmatch.llm.common import batch_function, free_name, stored
 
 WINDOW, SUBSTITUTED, SHORTEST = 16, 3, 8
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 8, 9), (0, 2, 4, 5, 6, 7))
@@ -80,6 +82,8 @@ class Benchmark:
     needed: np.ndarray  # of each word: how many words of a window have to agree
     keys: list[np.ndarray]
     places: list[np.ndarray]
+    starts: np.ndarray  # of each item: its first word, and its number of words
+    sizes: np.ndarray
     present: np.ndarray  # for the last bits of each seed, whether any item has it
 
     @classmethod
@@ -102,35 +106,63 @@ class Benchmark:
             keys.append(seed[order])
             places.append(order)
             present[seed[order] & np.uint64(len(present) - 1)] = True
-        return cls(all_words, of, np.concatenate(needed), keys, places, present)
+        known, starts, sizes = np.unique(of, return_index=True, return_counts=True)
+        at = np.zeros((2, len(items)), int)
+        at[:, known[1:]] = starts[1:], sizes[1:]  # the first are the gaps
+        return cls(all_words, of, np.concatenate(needed), keys, places, *at, present)
 
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """For each item with a passage in ``text``, the first and last word of the windows that agree."""
         padding = np.zeros(WINDOW, np.uint64)
         words = np.concatenate([padding, word_hashes(text), padding])
-        found: dict[int, tuple[int, int]] = {}
-        for m, mask in enumerate(MASKS):
+        matches = []
+        for m in range(len(MASKS)):
             seed = seeds(words, m)
             at = np.flatnonzero(self.present[seed & np.uint64(len(self.present) - 1)])
             at = at[(at >= WINDOW) & (at < len(words) - WINDOW)]
             low, high = (np.searchsorted(self.keys[m], seed[at], side) for side in ("left", "right"))
             hit = high > low
-            for p, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
-                for k in range(a, b, 4096):
-                    self._verify(words, p, self.places[m][k:min(b, k + 4096)], mask[-1] + 1, found)
+            if hit.any():
+                matches.append((m, at[hit], low[hit], high[hit]))
+        found: dict[int, tuple[int, int]] = {}
+        for item, shifts in self._shifts(matches, len(words)):
+            self._verify(words, item, shifts, found)
         return found
 
-    def _verify(self, words: np.ndarray, p: int, places: np.ndarray, span: int, found: dict) -> None:
-        around = np.arange(span - WINDOW, WINDOW)
-        same = np.zeros((len(places), len(around) + 1), int)
-        np.cumsum(words[p + around] == self.words[places[:, None] + around], axis=1, out=same[:, 1:])
-        enough = same[:, WINDOW:] - same[:, :-WINDOW] >= self.needed[places][:, None]
-        for row in np.flatnonzero(enough.any(axis=1)).tolist():
-            starts = p + span - WINDOW + np.flatnonzero(enough[row]) - WINDOW
-            item, last = int(self.item[places[row]]), len(words) - 2 * WINDOW - 1
-            first, end = max(int(starts[0]), 0), min(int(starts[-1]) + WINDOW - 1, last)
-            known = found.get(item, (first, end))
-            found[item] = (min(first, known[0]), max(end, known[1]))
+    def _shifts(self, matches: list, n_words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The items that share seeds with a text, and where their first words may lie in it; each place once.
+
+        Where words repeat, a few seeds match at so many pairs of places that all places of the item are fewer.
+        """
+        rows = [(m, p, a, b) for m, at, low, high in matches for p, a, b in zip(at.tolist(), low.tolist(), high.tolist())]
+        if sum(b - a for *_, a, b in rows) <= 4096:  # nearly every text
+            pairs = np.concatenate([np.stack([self.places[m][a:b], np.full(b - a, p)]) for m, p, a, b in rows], axis=1) if rows else np.zeros((2, 0), int)
+            items = self.item[pairs[0]]
+            shifts = np.unique(np.stack([items, pairs[1] - pairs[0] + self.starts[items]]), axis=1)
+            for item in np.unique(shifts[0]).tolist():
+                yield item, shifts[1][shifts[0] == item]
+            return
+        shared = [self.places[m][a:b] for m, a, b in {(m, a, b) for m, _, a, b in rows}]
+        for item in np.unique(np.concatenate([np.unique(self.item[places]) for places in shared])).tolist():
+            yield item, np.arange(WINDOW - self.sizes[item], n_words - WINDOW)
+
+    def _verify(self, words: np.ndarray, item: int, shifts: np.ndarray, found: dict) -> None:
+        """Compare an item with a text at each shift, window by window."""
+        start, size = int(self.starts[item]), int(self.sizes[item])
+        own = self.words[start - WINDOW:start + size + WINDOW]
+        last = len(words) - 2 * WINDOW - 1
+        padded = np.concatenate([np.zeros(size, np.uint64), words, np.zeros(size + WINDOW, np.uint64)])
+        step = max((1 << 20) // len(own), 1)
+        for k in range(0, len(shifts), step):
+            some = shifts[k:k + step]
+            same = np.zeros((len(some), len(own) + 1), np.int32)
+            np.cumsum(padded[some[:, None] + np.arange(size - WINDOW, 2 * size + WINDOW)] == own, axis=1, out=same[:, 1:])
+            row, window = np.nonzero(same[:, WINDOW:] - same[:, :-WINDOW] >= self.needed[start])
+            if len(row):
+                starts = some[row] + window - 2 * WINDOW  # without the padding of text and item
+                first, end = max(int(starts.min()), 0), min(int(starts.max()) + WINDOW - 1, last)
+                known = found.get(item, (first, end))
+                found[item] = (min(first, known[0]), max(end, known[1]))
 
 
 def benchmark_passages(docs: DataFrame, items: list[tuple[int, str]], text_col: str = "text") -> Column:
@@ -150,16 +182,24 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, into: str, text_col: st
                   item_text_col: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
     """``docs`` with the column ``into``: the benchmark passages in each text.
 
-    The benchmark is handed to all executors in blocks of about ``block_bytes`` of text, so
-    its size is bounded there, and a benchmark of any size is compared in full.
+    The benchmark is handed to all executors in blocks of about ``block_bytes`` of text, each in
+    a job of its own, so its size is bounded there, and a benchmark of any size is compared in full.
     """
     items = (benchmark.filter(F.col(item_text_col).isNotNull()).groupBy(F.col(item_text_col).alias("text"))
              .agg(F.min(item_col).cast("long").alias("item")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes)
-    found = []
-    for k in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("item", "text").collect()
-        found.append(benchmark_passages(docs, sorted(((r["item"], r["text"]) for r in block), key=str), text_col))
+
+    def block(k: int) -> list[tuple[int, str]]:
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select("item", "text").collect()
+        return sorted(((r["item"], r["text"]) for r in rows), key=str)
+
     none = F.array().cast("array<struct<item_id: long, first_word: int, last_word: int>>")
-    return docs.withColumn(into, F.concat(*found) if found else none)
+    if blocks < 2:
+        return docs.withColumn(into, benchmark_passages(docs, block(0), text_col) if blocks else none)
+    row, own, some = free_name(docs, "row"), free_name(docs, "own"), free_name(docs, "some")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = [stored(docs.select(F.col(row).alias(own), benchmark_passages(docs, block(k), text_col).alias(some))
+                    .filter(F.size(some) > 0), "passages") for k in range(blocks)]
+    found = reduce(DataFrame.union, found).groupBy(own).agg(F.flatten(F.collect_list(some)).alias(some))
+    return docs.join(found, F.col(row) == F.col(own), "left").withColumn(into, F.coalesce(some, none)).drop(row, own, some)

@@ -25,8 +25,8 @@ WINDOW = 3
 def _windows(lines: Column) -> Column:
     """(first line, last line, two hashes) of each window over the lines that aren't blank."""
     numbered = F.filter(
-        F.transform(lines, lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.trim(F.translate(x, "\t\r", "  "))).alias("h"),
-                                                 (F.trim(F.translate(x, "\t\r", "  ")) == "").alias("blank"))),
+        F.transform(lines, lambda x, i: F.struct(i.alias("at"), F.xxhash64(F.btrim(x, F.lit(" \t\r"))).alias("h"),
+                                                 (F.btrim(x, F.lit(" \t\r")) == "").alias("blank"))),
         lambda x: ~x["blank"])
 
     def build(full: Column) -> Column:

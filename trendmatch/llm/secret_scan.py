@@ -38,7 +38,8 @@ _LONG_RUN = re.compile(r"""[:=]\x20*["']?(?!//)([A-Za-z0-9+/_.=-]{12,})"""
 _DIGIT = re.compile(r"[0-9]")
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9]{2,6}(?:-[0-9]{2}){0,2}Z?)?")
 _WORDS = re.compile(r"[+/_-]*(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+)(?:[+/_-]+(?:[A-Z]?[a-z]+|[A-Z]{1,10}|[0-9]+))*[+/_-]*")
-_NAMES = re.compile(r"[/_-]*[A-Z]?[a-z]*[0-9]{0,4}(?:[/_-]+[A-Z]?[a-z]*[0-9]{0,4})*")
+# Possessive: a run of separators is never parted, which would take exponentially long.
+_NAMES = re.compile(r"[/_-]*+[A-Z]?[a-z]*[0-9]{0,4}(?:[/_-]++[A-Z]?[a-z]*[0-9]{0,4})*")
 _MOST_DIGITS = 19  # of card and telephone numbers; recovery keys have more
 _WORD = re.compile(r"[^\W_]+")
 BEFORE, AFTER = 24, 8

@@ -112,8 +112,9 @@ class WordEncoder:
         return WordEncoder, (self.json,)
 
     def _learn(self, new: set[str]) -> None:
-        # signs after a letter never share a token with it
-        stems = {w: stem for w in new if w[-1] in punctuation and (stem := w.rstrip(punctuation))[-1:].isalpha()}
+        # signs after a letter never share a token with it, but for letters that the tokenizer turns into one with a mark
+        plain = self.tokenizer.normalizer.normalize_str
+        stems = {w: stem for w in new if w[-1] in punctuation and (stem := w.rstrip(punctuation))[-1:].isalpha() and plain(stem[-1]).isalpha()}
         words = new.difference(stems) | {*stems.values(), *(w[len(stem):] for w, stem in stems.items())}.difference(self.words)
         letters = [w for w in words if w.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
