@@ -239,3 +239,17 @@ def test_provider_splits_requests_over_five_terms(spark):
     scores_df, calls = live.fetch_logged(req, dt.date(2024, 3, 2), "FR")
     assert calls.count() == 3
     assert scores_df.count() == 12 * 2
+
+
+def test_feed_table_that_is_a_single_file_grows(spark, scratch, small):
+    from trendmatch.plans.enrichment import import_catalog_csv, load_catalog_feed
+
+    known = pd.read_parquet(os.path.join(small, "products.parquet"))
+    known.to_parquet(os.path.join(scratch, "products.parquet"), coerce_timestamps="us")
+    path = os.path.join(scratch, "feed.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("name,price\nA,1\nB,2\n")
+    for n in (1, 2):
+        import_catalog_csv(spark, path, scratch, "2026-1-5")
+        lines = load_catalog_feed(spark, scratch).agg(F.count("*"), F.countDistinct("row_ord"), F.max("row_ord")).first()
+        assert tuple(lines) == (len(known) + 2 * n, len(known) + 2 * n, known.row_ord.max() + 2 * n)

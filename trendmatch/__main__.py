@@ -8,6 +8,7 @@
     python -m trendmatch match --root /data/tables --run-date 2025-09-22 --geo FR --out /data/runs
     python -m trendmatch format-trends --root /data/tables --out /data/runs
     python -m trendmatch backfill --root /data/tables --out /data/runs
+    python -m trendmatch match-files --root /data/tables --csv catalog.csv --trends /data/trends --run-date 2025-09-22 --out /data/runs
     python -m trendmatch publish --root /data/tables --run-date 2025-09-22 --out /data/runs
 
 Each command prints the row count of its result (or the stage counts for ``daily``).
@@ -23,17 +24,19 @@ from trendmatch.session import build_session
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="trendmatch")
-    parser.add_argument("command", choices=["daily", "import-feed", "enrich", "snapshot", "collect", "match", "format-trends", "backfill", "publish"])
+    parser.add_argument("command", choices=["daily", "import-feed", "enrich", "snapshot", "collect", "match", "format-trends", "backfill", "match-files", "publish"])
     parser.add_argument("--root", required=True, help="folder holding one Parquet dataset per table")
     parser.add_argument("--out", required=True, help="folder for the job's stored results")
     parser.add_argument("--run-date", default=None, help="yyyy-MM-dd (yyyy-M-d accepted); default: latest run")
-    parser.add_argument("--csv", default=None, help="raw catalog CSV for import-feed")
+    parser.add_argument("--csv", default=None, help="raw catalog CSV for import-feed and match-files")
+    parser.add_argument("--trends", default=None, help="folder with <run date>/data.json for match-files")
     parser.add_argument("--geo", default="FR")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    from trendmatch.plans import daily, enrichment, matching, services, trends
+    from trendmatch.plans import daily, enrichment, matching, raw_files, services, trends
+    from trendmatch.sources.tables import read_table
 
     if args.command == "daily":
         daily.daily_run(spark, args.root, args.run_date, args.geo, out=args.out).show(truncate=False)
@@ -52,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         df = trends.format_trends(spark, args.root, out=args.out)
     elif args.command == "backfill":
         df = matching.backfill_match_history(spark, args.root, out=args.out)
+    elif args.command == "match-files":
+        df = raw_files.match_from_raw_files(spark, args.csv, args.trends, read_table(spark, args.root, "keyword_replies"),
+                                            args.run_date, args.out, args.geo)
     else:
         df = services.publish_matches(spark, args.root, args.run_date, args.geo, out=args.out)
     print(df.count())

@@ -169,3 +169,26 @@ def pending_products(feed: DataFrame, enriched: DataFrame, key: str = "row_ord")
     """
     done = enriched.where(F.col("seo_keyword").isNotNull()).select(key).distinct()
     return feed.join(done, key, "left_anti")
+
+
+def enrichment_cost(feed: DataFrame, keyword_replies: DataFrame, span: int = BATCH_SIZE) -> DataFrame:
+    """Per feed_date: prompts sent, retries, and characters of their numbered descriptions (missing-value tokens are NULL in ``feed``).
+
+    A prompt's lines are known by their range of positions.  Ranges and lines meet in blocks of ``span`` positions, so the
+    join is on equal blocks; attempts that sent the same range share its length.
+    """
+    prompts = (keyword_replies.groupBy("feed_date", "batch_start", "attempt").agg(F.max("batch_rows").alias("batch_rows")))
+    last = F.col("batch_start") + F.col("batch_rows") - 1
+    block = F.explode(F.sequence(F.floor(F.col("batch_start") / span), F.floor(last / span))).alias("_block")
+    ranges = (prompts.where(F.col("batch_rows") > 0).select("batch_start", "batch_rows").distinct()
+              .select("batch_start", "batch_rows", last.alias("_last"), block))
+    lines = feed.select("row_ord", F.floor(F.col("row_ord") / span).alias("_block"),
+                        F.length(F.coalesce("short_description", F.lit("nan"))).alias("_length"))
+    position = (F.col("row_ord") - F.col("batch_start") + 1).cast("string")
+    sent = (ranges.join(lines, "_block").where(F.col("row_ord").between(F.col("batch_start"), F.col("_last")))
+            .groupBy("batch_start", "batch_rows")
+            # each line has its position, ': ' and the line feed that parts it from the next
+            .agg((F.sum(F.length(position) + 3 + F.col("_length")) - 1).alias("characters")))
+    return (prompts.join(sent, ["batch_start", "batch_rows"], "left").groupBy("feed_date").agg(
+        F.count(F.lit(1)).alias("prompts"), F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.coalesce(F.sum("characters"), F.lit(0)).cast("bigint").alias("characters_sent")))

@@ -14,7 +14,7 @@ from trendmatch.sinks.files import read_csv_text, write_csv, write_snapshot
 from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import replies
 from trendmatch.sources.feed import FEED_COLUMNS, read_catalog_csv, with_feed_order
-from trendmatch.sources.tables import read_table, table_path
+from trendmatch.sources.tables import addition_path, is_file, read_table, table_path
 
 ENRICHED_COLUMNS = FEED_COLUMNS + ["seo_keyword"]
 SNAPSHOT_COLUMNS = ["row_ord", "run_date", "article_no", "name", "category", "seo_keyword"]
@@ -61,6 +61,11 @@ def retry_failed_batches(spark: SparkSession, root: str, rounds: int = 3) -> Dat
     return enrich.retry_failed_batches(read_table(spark, root, "keyword_replies"), rounds)
 
 
+def enrichment_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed day, the prompts, retries and characters that enrichment sent to the model."""
+    return enrich.enrichment_cost(feed(spark, root), read_table(spark, root, "keyword_replies"))
+
+
 def enriched_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Feed lines with the keyword of their batch's chosen answer (no file written)."""
     return enrich.enrich_catalog(feed(spark, root), read_table(spark, root, "keyword_replies"))
@@ -177,12 +182,13 @@ def import_catalog_csv(spark: SparkSession, csv_path: str, root: str, feed_date)
     day = parse_run_date(feed_date)
     rows = with_feed_order(read_catalog_csv(spark, csv_path, null_tokens=False))
     path = table_path(root, "products")
-    last = spark.read.parquet(path).agg(F.max("row_ord")).first()[0] if has_table(spark, path) else None
+    known = has_table(spark, path)
+    last = read_table(spark, root, "products").agg(F.max("row_ord")).first()[0] if known else None
     lines = rows.select(
         (F.col("row_ord") + (0 if last is None else last + 1)).alias("row_ord"), F.lit(day).alias("feed_date"),
         *[(F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in FEED_COLUMNS[2:]])
     lines = lines.checkpoint(eager=True)
-    lines.write.mode("append").parquet(path)
+    lines.write.mode("append").parquet(addition_path(root, "products") if known and is_file(spark, path) else path)
     return lines
 
 
