@@ -375,3 +375,17 @@ def test_match_of_a_missing_run_keeps_stored_rows(spark, small, scratch):
     with pytest.raises(FileNotFoundError, match="1999-01-01"):
         matching.match_products(spark, small, "1999-01-01", "FR", out=scratch)
     assert spark.read.parquet(kept).count() == 3
+
+
+def test_backfill_notices_a_changed_catalog(spark, small, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    os.makedirs(tables)
+    for name in ("trend_files", "catalog_snapshots"):
+        spark.read.parquet(table_path(small, name)).write.parquet(table_path(tables, name))
+    first = matching.backfill_match_history(spark, tables, out=out).collect()
+    catalog = spark.read.parquet(table_path(small, "catalog_snapshots"))
+    for changed in (catalog.where("row_ord % 2 = 0"), catalog):
+        changed.write.mode("overwrite").parquet(table_path(tables, "catalog_snapshots"))
+        found = normalized(tuple(r) for r in matching.backfill_match_history(spark, tables, out=out).collect())
+        assert found == normalized(tuple(r) for r in matching.backfill_match_history(spark, tables).collect())
+    assert found == normalized(map(tuple, first))

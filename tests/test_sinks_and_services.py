@@ -253,3 +253,32 @@ def test_feed_table_that_is_a_single_file_grows(spark, scratch, small):
         import_catalog_csv(spark, path, scratch, "2026-1-5")
         lines = load_catalog_feed(spark, scratch).agg(F.count("*"), F.countDistinct("row_ord"), F.max("row_ord")).first()
         assert tuple(lines) == (len(known) + 2 * n, len(known) + 2 * n, known.row_ord.max() + 2 * n)
+
+
+def test_upsert_that_fails_half_way_loses_nothing(spark, scratch, monkeypatch):
+    schema = "k string, t bigint"
+    path = os.path.join(scratch, "table")
+    upsert.upsert(spark.createDataFrame([("x", 1), ("y", 1)], schema), path, ["k"], ["t"])
+
+    def fail(*_):
+        raise OSError("made-up crash")
+
+    newer = spark.createDataFrame([("x", 2), ("z", 1)], schema)
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_publish", fail)
+        with pytest.raises(OSError):
+            upsert.upsert(newer, path, ["k"], ["t"])
+    assert {tuple(r) for r in upsert.read_store(spark, path).collect()} == {("x", 1), ("y", 1)}
+    upsert.upsert(newer, path, ["k"], ["t"])
+    assert {tuple(r) for r in upsert.read_store(spark, path).collect()} == {("x", 2), ("y", 1), ("z", 1)}
+
+
+def test_growing_store_gets_more_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 10)
+    for n in range(4):
+        upsert.upsert(spark.range(100 * n, 100 * n + 100).selectExpr("id as k", "1 as t"), scratch, ["k"], ["t"])
+    assert upsert.upsert(spark.range(3).selectExpr("id as k", "2 as t"), scratch, ["k"], ["t"]) <= 3
+    rows = upsert.read_store(spark, scratch).collect()
+    assert sorted(r.k for r in rows) == [*range(400)] and sum(r.t for r in rows) == 403
+    # folders that no version needs any more are gone
+    assert len(os.listdir(os.path.join(scratch, "_data"))) <= 3

@@ -27,24 +27,25 @@ from trendmatch.session import ship_package
 REPLY_SCHEMA = ("reply_id bigint, feed_date date, batch_start bigint, batch_rows int, attempt int, "
                 "model string, reply string, received_at timestamp_ntz")
 
-# Our instruction put before each batch of numbered descriptions: one short
-# French SEO keyword per product, no dimensions, answered as a JSON object.
-DEFAULT_INSTRUCTION = (
-    "Pour chaque description de produit ci-dessous, propose un seul mot-clé SEO court "
-    "(3 à 5 mots au plus), sans dimensions ni tailles. Réponds uniquement avec un objet JSON "
-    "dont les clés sont les numéros des lignes et les valeurs les mots-clés.\n\n"
-)
+def keyword_instruction(language: str = "French") -> str:
+    """What the model is told before a batch of numbered descriptions."""
+    return (f"Shoppers search our catalog in {language}. The list below has one article per line, after its number. "
+            "What would a shopper type to find it? Name the kind of article with its main trait, at most five words, and leave "
+            'out sizes. Return JSON such as {"1": "...", "2": "..."} and nothing else.\n\n')
+
 
 MAX_TRIES = 7
 
 
 def call_model(prompts: DataFrame, client_factory: Callable[[], object], model: str,
-               instruction: str = DEFAULT_INSTRUCTION, tries: int = 3, delay_s: float = 5.0,
+               instruction: str | None = None, tries: int = 3, delay_s: float = 5.0,
                concurrency: int = 5, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One answer row per attempt for each prompt (feed_date, first_row_ord, n, input_text)."""
     if not 1 <= tries <= MAX_TRIES:
         raise ValueError(f"tries must be between 1 and {MAX_TRIES}")
 
+    instruction = keyword_instruction() if instruction is None else instruction
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:

@@ -9,18 +9,6 @@ from trendmatch.operators.ordering import with_dense_index
 from trendmatch.sources.feed import FEED_COLUMNS
 
 
-def latest_products(feed: DataFrame, key: str = "article_no") -> DataFrame:
-    """Per article, its line with the latest feed_date, ties to the largest row_ord.
-
-    An aggregation of ``max(struct(feed_date, row_ord, ...))``: combined on
-    the map side, so an article listed very often costs one row per task.
-    """
-    others = [c for c in feed.columns if c not in (key, "feed_date", "row_ord")]
-    best = F.max(F.struct("feed_date", "row_ord", *others))
-    cols = [F.col(f"_m.{c}").alias(c) for c in feed.columns if c != key]
-    return feed.groupBy(key).agg(best.alias("_m")).select(key, *cols).select(*feed.columns)
-
-
 def catalog_changes(snapshots: DataFrame) -> DataFrame:
     """Per article and run: what changed since the article's latest earlier run.
 

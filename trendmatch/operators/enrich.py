@@ -161,16 +161,6 @@ def map_answers_by_position(replies: DataFrame, positions: DataFrame) -> DataFra
             .select("row_ord", F.col("_m.seo_keyword").alias("seo_keyword")))
 
 
-def pending_products(feed: DataFrame, enriched: DataFrame, key: str = "row_ord") -> DataFrame:
-    """Feed lines not yet enriched: no stored line with the same key carries a keyword.
-
-    Re-running enrichment on these lines only is what makes the step resumable;
-    the key should identify a line for good (``row_ord`` in an append-only feed).
-    """
-    done = enriched.where(F.col("seo_keyword").isNotNull()).select(key).distinct()
-    return feed.join(done, key, "left_anti")
-
-
 def enrichment_cost(feed: DataFrame, keyword_replies: DataFrame, span: int = BATCH_SIZE) -> DataFrame:
     """Per feed_date: prompts sent, retries, and characters of their numbered descriptions (missing-value tokens are NULL in ``feed``).
 

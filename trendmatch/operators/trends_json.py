@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmatch.sinks.files import write_text_partitioned
 
 
 def trends_json(long_rows: DataFrame, keys: tuple[str, ...] = ("run_date", "geo")) -> DataFrame:
@@ -36,10 +35,3 @@ def trends_json(long_rows: DataFrame, keys: tuple[str, ...] = ("run_date", "geo"
                                              lambda x: x["_rec"]), ",\n  "),
                     F.lit("\n]"))
     return recs.groupBy(*keys).agg(body.alias("json"))
-
-
-def write_trends_json(long_rows: DataFrame, path: str, keys: tuple[str, ...] = ("geo", "run_date")) -> DataFrame:
-    """Write one JSON array file per (geo, run_date) under ``path``; returns the documents written."""
-    docs = trends_json(long_rows, tuple(k for k in ("run_date", "geo") if k in keys))
-    write_text_partitioned(docs, path, "json", list(keys))
-    return docs

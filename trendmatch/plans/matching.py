@@ -102,18 +102,23 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
                            runs_per_batch: int = 64) -> DataFrame:
     """Run the product match for every (run_date, geo) pair on record, resumable.
 
-    A ledger records each finished pair with its trend file.  Pairs that it
-    lacks, or whose newest file is another by now, are matched in one plan per
+    A ledger records each finished pair with its trend file and the state of its catalog.  Pairs that it
+    lacks, or whose file or catalog is another by now, are matched in one plan per
     ``runs_per_batch`` run dates, written as one directory per (run_date, geo)
     and then recorded, so a stopped job goes on where it stopped.
     Returns every stored row.
     """
     out = out or work_dir(spark, "match_history")
-    ledger = Ledger(spark, os.path.join(out, "_ledger"), "run_date date, geo string, file_id bigint")
+    state = ["file_id", "catalog_rows", "catalog_hash"]
+    ledger = Ledger(spark, os.path.join(out, "_ledger"), "run_date date, geo string, file_id bigint, catalog_rows bigint, "
+                                                         "catalog_hash bigint, finished_at timestamp")
+    finished = (ledger.done().groupBy("run_date", "geo").agg(F.max(F.struct("finished_at", *state)).alias("_m"))
+                .select("run_date", "geo", "_m.*").drop("finished_at"))
     files = tf.latest_trend_files(read_table(spark, root, "trend_files"))
-    pairs = (snapshots(spark, root).select("run_date").distinct()
-             .join(files.select("run_date", "geo", "file_id").distinct(), "run_date"))
-    pending = pairs.join(ledger.done(), ["run_date", "geo", "file_id"], "left_anti").checkpoint(eager=True)
+    catalog = snapshots(spark, root).select("run_date", "row_ord", "name", "category", "seo_keyword")
+    catalogs = catalog.groupBy("run_date").agg(F.count(F.lit(1)).alias("catalog_rows"), F.bit_xor(F.xxhash64(*catalog.columns)).alias("catalog_hash"))
+    pairs = catalogs.join(files.select("run_date", "geo", "file_id").distinct(), "run_date")
+    pending = pairs.join(finished, ["run_date", "geo", *state], "left_anti").checkpoint(eager=True)
     days = sorted(r["run_date"] for r in pending.select("run_date").distinct().collect())
     path = os.path.join(out, "rows")
     for i in range(0, len(days), runs_per_batch):
@@ -124,7 +129,7 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
         catalog = snapshots(spark, root).join(batch.select("run_date").distinct(), "run_date", "left_semi")
         rows = matching.match_products(catalog, scores, score_keys=("run_date", "geo"))
         replace_partitions(rows.select(*matching.COMBINED_COLUMNS, "run_date", "geo"), batch, path, ["run_date", "geo"])
-        ledger.record(batch)
+        ledger.record(batch.select("run_date", "geo", *state, F.current_timestamp().alias("finished_at")))
     if not has_table(spark, path):
         return spark.createDataFrame([], "geo string, name string, category string, seo_keyword string, "
                                          "matched_keyword string, trend_score bigint, date string")

@@ -128,7 +128,7 @@ def run_stream_trend_files_to_long(spark: SparkSession, root: str, out: str | No
         batch = batch.checkpoint(eager=True)
         tf.quarantine_bad_trend_files(batch).write.mode("append").parquet(quarantine)
         upsert(batch, store, ["run_date", "geo"], ["written_at", "file_id"])
-        chosen = batch.sparkSession.read.parquet(store).join(batch.select("run_date", "geo").distinct(),
+        chosen = read_store(batch.sparkSession, store).join(batch.select("run_date", "geo").distinct(),
                                                              ["run_date", "geo"], "left_semi")
         replace_partitions(tf.format_trends(chosen), chosen, long_path, ["run_date", "geo"])
 
