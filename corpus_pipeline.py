@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmatch.llm import byte_bpe, decontaminate, line_windows, quality, simhash
-from trendmatch.llm.common import free_name, stored
+from trendmatch.llm.common import folders_made, free_name, remove_folders, stored
 from trendmatch.llm.queries import tokenizer_path
 
 
@@ -62,10 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents of ``root``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    """Apply all stages to the documents of ``root``; what a stage wrote goes once its result is stored."""
+    docs, before = spark.read.parquet(f"{root}/documents.parquet"), folders_made()
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.lower().replace(" ", "-"))
+        remove_folders(spark, before, but_last=1)
     return docs
 
 

@@ -1,3 +1,5 @@
+import os
+
 import corpus_pipeline as cp
 
 
@@ -20,7 +22,11 @@ def test_odd_table(spark, odd, scratch):
     docs.union(nulls).write.parquet(f"{scratch}/documents.parquet")
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
     assert cp.run(spark, scratch).count() > 0
+    left = [x for x in set(os.listdir(folder)) - before if not x.startswith("rdd-")]
+    assert len(left) == 1 and left[0].startswith("byte-level"), left
 
 
 def test_empty_table(spark, medium, scratch):

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendmatch.llm.common import stored
+from trendmatch.llm.common import new_folder, stored
 from trendmatch.llm.shared_files import create, new_name, read
-from trendmatch.session import ship_package, work_dir
+from trendmatch.session import ship_package
 
 _SKIP_DOCS, _SKIP_SEEK, _SEEK_END, _CHECKED = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _MOST_WORDS = 1 << 20
@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     files before it.
     """
     spark = docs.sparkSession
-    folder = folder or work_dir(spark, "token-files")
+    folder = folder or new_folder(spark, "token-files")
     with open(tokenizer_file, encoding="utf-8") as f:
         encoder = spark.sparkContext.broadcast(WordEncoder(f.read()))
     end = _u32(end_id)

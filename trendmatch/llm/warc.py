@@ -24,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmatch.llm.common import stored, text_bytes
+from trendmatch.llm.common import new_folder, stored, text_bytes
 from trendmatch.llm.shared_files import create, new_name, read
-from trendmatch.session import ship_package, work_dir
+from trendmatch.session import ship_package
 
 _GZIP = 31
 _CHUNK = 1 << 20
@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
                    html_col: str = "html", shortest: int = 100, level: int = 1, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write all pages to archives of one gzip stream each; returns their ``path``."""
     spark = pages.sparkSession
-    folder = folder or work_dir(spark, "archives")
+    folder = folder or new_folder(spark, "archives")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), text_bytes(html_col).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     keys = pages.select(F.col(id_col).cast("long").alias("id"), text_bytes(html_col).alias("payload"))
@@ -145,7 +145,7 @@ def normalise_archive(source: str, target: str, level: int = 1) -> int:
 
 def normalise_archives(archives: DataFrame, folder: str | None = None, level: int = 1) -> DataFrame:
     """Normalise all archives of ``archives`` (``path``); returns the new ``path`` and its ``records``."""
-    folder = folder or work_dir(archives.sparkSession, "normalised")
+    folder = folder or new_folder(archives.sparkSession, "normalised")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
