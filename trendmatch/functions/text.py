@@ -40,6 +40,11 @@ def ustrip_leading(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)\A" + _WS + r"+", "")
 
 
+def count_words(c: Column) -> Column:
+    """Number of runs of characters other than white space (as ``ustrip`` knows it)."""
+    return F.size(F.filter(F.split(c, r"(?U)" + _WS + "+"), lambda w: w != ""))
+
+
 def clean_keyword_cell(c: Column) -> Column:
     """Delete brackets and apostrophes, the marks of a list written as text."""
     return F.translate(c, "[]'", "")

@@ -53,9 +53,9 @@ def sample_per_category(feed: DataFrame, fraction: float = 0.01, seed: int = 42)
     Each line gets a seeded hash as its random key; lines are ranked by
     (category, key) with ``with_dense_index`` (range-partitioned, so the
     largest category is spread over many tasks) and the first k of each
-    category are kept.  Same seed and input, same rows.
+    category are kept.  Only these keys are sorted, not the lines.  Same seed and input, same rows.
     """
-    keyed = feed.withColumn("_r", F.xxhash64(F.lit(seed), F.col("row_ord")))
+    keyed = feed.select("category", "row_ord", F.xxhash64(F.lit(seed), F.col("row_ord")).alias("_r"))
     sizes = keyed.groupBy("category").agg(F.count(F.lit(1)).alias("_c"))
     ranked = with_dense_index(keyed, [F.col("category").asc_nulls_first(), "_r", "row_ord"], "_g")
     starts = ranked.groupBy("category").agg(F.min("_g").alias("_start"))
@@ -63,4 +63,5 @@ def sample_per_category(feed: DataFrame, fraction: float = 0.01, seed: int = 42)
     joined = (ranked.join(starts, ranked["category"].eqNullSafe(starts["category"]))
               .drop(starts["category"]))
     joined = joined.join(sizes, joined["category"].eqNullSafe(sizes["category"])).drop(sizes["category"])
-    return joined.where(F.col("_g") - F.col("_start") < keep).select(*FEED_COLUMNS)
+    chosen = joined.where(F.col("_g") - F.col("_start") < keep)
+    return feed.join(chosen.select("row_ord"), "row_ord", "left_semi").select(*FEED_COLUMNS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmatch.functions.text import clean_keyword_cell, count_words, ustrip
 from trendmatch.operators.ordering import with_dense_index
 from trendmatch.sources.replies import chosen_answers, reply_entries
 
@@ -182,3 +183,36 @@ def enrichment_cost(feed: DataFrame, keyword_replies: DataFrame, span: int = BAT
     return (prompts.join(sent, ["batch_start", "batch_rows"], "left").groupBy("feed_date").agg(
         F.count(F.lit(1)).alias("prompts"), F.count_if(F.col("attempt") > 1).alias("retries"),
         F.coalesce(F.sum("characters"), F.lit(0)).cast("bigint").alias("characters_sent")))
+
+
+def keyword_quality_by_model(keyword_replies: DataFrame, longest: int = 5) -> DataFrame:
+    """Per model: batches whose chosen answer is its own, how many of them are readable, and lines asked, answered and answered to the brief.
+
+    The prompt asks for one keyword of at most ``longest`` words.
+    """
+    chosen = chosen_answers(keyword_replies, keep=("model",))
+    last = F.max(F.struct("entry_pos", "seo_keyword"))
+    lines = (reply_entries(chosen, keep=["model", "batch_start"]).groupBy("model", "batch_start", "row_ord").agg(last.alias("_m"))
+             .select("model", "batch_start", F.col("_m.seo_keyword").alias("_keyword")))
+    kept = F.filter(F.transform(F.split(clean_keyword_cell(F.col("_keyword")), ","), ustrip), lambda piece: piece != "")
+    brief = F.when(F.size(kept) == 1, count_words(F.get(kept, 0)) <= longest).otherwise(False)
+    answered = lines.groupBy("model", "batch_start").agg(F.count("_keyword").alias("_lines"), F.count_if(brief).alias("_brief"))
+    return (chosen.select("model", "batch_start", "batch_rows").join(answered.drop("model"), "batch_start", "left").groupBy("model").agg(
+        F.count(F.lit(1)).alias("batches"), F.count("_lines").alias("usable_batches"), F.sum("batch_rows").alias("lines_asked"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines_with_keyword"),
+        F.coalesce(F.sum("_brief"), F.lit(0)).cast("bigint").alias("lines_to_brief")))
+
+
+def enrich_once_per_article(answers: DataFrame, known: DataFrame) -> DataFrame:
+    """Which lines the model is asked about, if an article that has a keyword keeps it: row_ord, article_no, asked, seo_keyword.
+
+    ``answers`` holds what the model says about each line (row_ord, article_no, seo_keyword), ``known`` the articles that
+    had a keyword before (article_no, seo_keyword).  Of a new article, lines are asked until one gets an answer.
+    """
+    first = (answers.where(F.col("seo_keyword").isNotNull()).groupBy("article_no")
+             .agg(F.min(F.struct("row_ord", "seo_keyword")).alias("_first")))
+    lines = (answers.join(known.select("article_no", F.struct("seo_keyword").alias("_known")), "article_no", "left")
+             .join(first, "article_no", "left"))
+    asked = F.col("_known").isNull() & (F.col("_first").isNull() | (F.col("row_ord") <= F.col("_first.row_ord")))
+    return lines.select("row_ord", "article_no", asked.alias("asked"),
+                        F.when(asked, F.col("seo_keyword")).otherwise(F.coalesce("_known.seo_keyword", "_first.seo_keyword")).alias("seo_keyword"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmatch.operators.ordering import with_dense_index
 from trendmatch.operators.scores import normalize_interest_scores
+from trendmatch.operators.terms import REQUEST_SIZE
 
 SERIES = ["geo", "term"]
 SAME = 1e-9  # values closer than this are equal
@@ -108,3 +110,17 @@ def interest_spikes(catalog: DataFrame, scaled: DataFrame, anchor: str, days: in
     carried = (catalog.select(F.explode(_distinct_tokens()).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("products")))
     return spikes.join(carried, "term", "left").select(
         *SERIES, "obs_date", "relative_interest", "usual_interest", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"))
+
+
+def plan_score_requests(terms: DataFrame, scored: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
+    """Cut each market's ``terms`` (geo, term, products) into requests of ``size`` terms, one of which is a shared anchor.
+
+    Terms that were never scored come first, then those scored longest ago (``scored``: geo, term, last_scored), those of more products first.
+    Positions count over all markets, less the market's first one, so that no task has to sort a whole market.
+    """
+    known = terms.join(scored, SERIES, "left")
+    order = ["geo", F.col("last_scored").asc_nulls_first(), F.desc("products"), "term"]
+    placed = with_dense_index(known, order, "_at")
+    starts = placed.groupBy("geo").agg(F.min("_at").alias("_start"))
+    return placed.join(starts, "geo").select(
+        *SERIES, F.floor((F.col("_at") - F.col("_start")) / (size - 1)).cast("bigint").alias("request_no"), "products", "last_scored")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmatch.operators.terms import MIN_TERM_LENGTH, clean_keyword_tokens, raw_keyword_tokens, selected_kinds
+
 
 def keyword_timeline(matches: DataFrame) -> DataFrame:
     """Per (date, geo, matched_keyword): average score and matched rows."""
@@ -75,3 +77,39 @@ def category_match_rate(catalog: DataFrame, matches: DataFrame, pairs: DataFrame
         F.date_format(base["run_date"], "yyyy-MM-dd").alias("date"), base["geo"], base["category"],
         base["products"], F.coalesce(matched["matched"], F.lit(0)).alias("matched"),
         (F.coalesce(matched["matched"], F.lit(0)) / base["products"]).alias("match_share"))
+
+
+def run_counts(catalog: DataFrame, pairs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Rows at each stage of the daily job for each run of ``catalog`` and market in ``pairs``; empty stages count 0.
+
+    Many products share a category and a keyword cell.  They are counted once, which reads each input once; all stages follow
+    from these counts, so no matched row is built.
+    """
+    cells = (catalog.groupBy("run_date", "category", "seo_keyword")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("row_ord").alias("row_ord")).checkpoint(eager=True))
+    scored = (scores.groupBy("run_date", "geo", F.lower("keyword").alias("token"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.count("trend_score").alias("scored")).checkpoint(eager=True))
+    clean = clean_keyword_tokens(cells, keys=("run_date", "row_ord", "n"))
+    first = F.min(F.struct(F.col("row_ord").alias("first_row_ord"), F.col("pos").alias("first_pos")))
+    counts = (clean.where(F.length("term") >= MIN_TERM_LENGTH).groupBy("run_date", "term")
+              .agg(F.sum("n").alias("n"), first.alias("_f")).select("run_date", "term", "n", "_f.*"))
+    tokens = raw_keyword_tokens(cells, keys=("run_date", "n")).groupBy("run_date", "token").agg(F.sum("n").alias("n"))
+    matched = (tokens.join(scored, ["run_date", "token"]).groupBy("run_date", "geo")
+               .agg(F.sum(F.col("n") * F.col("scored")).alias("matched_rows")))
+    stages = (pairs.join(cells.groupBy("run_date").agg(F.sum("n").alias("snapshot_rows")), "run_date")
+              .join(clean.groupBy("run_date").agg(F.sum("n").alias("clean_tokens")), "run_date", "left")
+              .join(selected_kinds(counts, cells).groupBy("run_date").agg(F.count(F.lit(1)).alias("terms_selected")), "run_date", "left")
+              .join(scored.groupBy("run_date", "geo").agg(F.sum("rows").alias("score_rows")), ["run_date", "geo"], "left")
+              .join(matched, ["run_date", "geo"], "left")
+              .withColumn("documents", F.col("matched_rows")))  # every matched row becomes one search document
+    return (stages.na.fill(0).unpivot(["run_date", "geo"], stages.columns[2:], "stage", "n")
+            .select("run_date", "geo", "stage", F.col("n").cast("bigint").alias("n")))
+
+
+def keyword_interest_by_category(kinds: DataFrame, pairs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per run, market and kind of selected term: terms, those with a score, and the mean of all their scores as delivered."""
+    found = (scores.groupBy("run_date", "geo", F.lower("keyword").alias("term"))
+             .agg(F.sum("trend_score").alias("_sum"), F.count("trend_score").alias("_n")))
+    return (kinds.join(pairs, "run_date").join(found, ["run_date", "geo", "term"], "left").groupBy("run_date", "geo", "kind").agg(
+        F.count(F.lit(1)).alias("terms"), F.count_if(F.col("_n") > 0).alias("scored_terms"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_score")))

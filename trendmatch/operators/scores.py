@@ -142,3 +142,16 @@ def request_scale_check(rows: DataFrame) -> DataFrame:
         F.countDistinct("term").alias("terms"), F.count("trend_score").alias("scored_rows"),
         F.max("trend_score").alias("max_score"))
         .withColumn("normalised", F.coalesce(F.col("max_score") == 100, F.lit(False))))
+
+
+def recorded_run_scores(interest_scores: DataFrame, selected: DataFrame) -> DataFrame:
+    """What collecting the ``selected`` terms (run_date, term) of each run gave: the run day and the day before, latest delivery.
+
+    Columns: run_date, geo, date, keyword, trend_score.
+    """
+    answers = (interest_scores.where(F.col("obs_date").between(F.date_sub("run_date", 1), F.col("run_date")))
+               .withColumn("term", F.lower("term")).join(selected.select("run_date", "term"), ["run_date", "term"]))
+    latest = F.max(F.struct("fetched_at", "request_id", "score"))
+    return (answers.groupBy("run_date", "geo", "term", "obs_date").agg(latest.alias("_m"))
+            .select("run_date", "geo", F.col("obs_date").alias("date"), F.col("term").alias("keyword"),
+                    F.col("_m.score").cast("bigint").alias("trend_score")))

@@ -85,6 +85,17 @@ def select_search_terms(catalog: DataFrame, k_keywords: int = TOP_KEYWORDS, k_ca
                         F.floor(F.col("term_ord") / request_size).cast("bigint").alias("request_id"))
 
 
+def selected_kinds(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per run, each selected term and why it was selected: as ``keyword``, as ``category`` or as ``both``.
+
+    ``counts`` are the run's keyword counts.
+    """
+    kw = top_keywords(counts).select("run_date", "term", F.lit("keyword").alias("kind"))
+    cats = first_categories(catalog).select("run_date", F.col("category_term").alias("term"), F.lit("category").alias("kind"))
+    return kw.unionByName(cats).groupBy("run_date", "term").agg(
+        F.when(F.count(F.lit(1)) > 1, F.lit("both")).otherwise(F.min("kind")).alias("kind"))
+
+
 def term_churn(selection: DataFrame, run_dates: DataFrame) -> DataFrame:
     """Terms added or dropped between each run date and the latest earlier one.
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from trendmatch.operators import catalog, enrich
 from trendmatch.plans.inputs import feed, iso, parse_run_date, snapshots
-from trendmatch.session import work_dir
+from trendmatch.session import checkpoint_root, work_dir
 from trendmatch.sinks.files import read_csv_text, write_csv, write_snapshot
 from trendmatch.sinks.upsert import has_table, read_store, upsert
 from trendmatch.sources import replies
 from trendmatch.sources.feed import FEED_COLUMNS, read_catalog_csv, with_feed_order
-from trendmatch.sources.tables import addition_path, is_file, read_table, table_path
+from trendmatch.sources.tables import addition_path, is_file, path_exists, read_table, table_path
 
 ENRICHED_COLUMNS = FEED_COLUMNS + ["seo_keyword"]
 SNAPSHOT_COLUMNS = ["row_ord", "run_date", "article_no", "name", "category", "seo_keyword"]
@@ -99,6 +99,27 @@ def resume_enrichment(spark: SparkSession, root: str, size: int = enrich.BATCH_S
     return enrich.resume_enrichment(enriched_catalog(spark, root), size)
 
 
+def keyword_quality_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each language model gave a keyword, and how many of these keep to the prompt's rules."""
+    return enrich.keyword_quality_by_model(read_table(spark, root, "keyword_replies"))
+
+
+def enrich_once_per_article(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Enrich the feed asking the model only about articles without a keyword; re-listed articles get the one they have.
+
+    Each article's keyword is kept in ``store`` for later feeds, so a feed that comes again asks nothing about these.
+    """
+    checkpoint_root(spark)
+    store = store or work_dir(spark, "article_keywords")
+    answers = enriched_catalog(spark, root).select("row_ord", "article_no", "seo_keyword")
+    known = read_store(spark, store) if path_exists(spark, store) else answers.limit(0)
+    rows = enrich.enrich_once_per_article(answers, known).checkpoint(eager=True)
+    # the greatest order value wins an upsert: here the first line
+    fresh = rows.where(F.col("asked") & F.col("seo_keyword").isNotNull()).select("article_no", "seo_keyword", (-F.col("row_ord")).alias("first"))
+    upsert(fresh, store, ["article_no"], ["first"])
+    return rows
+
+
 def prepare_snapshot_rows(enriched: DataFrame, run_date) -> DataFrame:
     """Project enriched lines delivered on or before the run date to the snapshot columns."""
     day = parse_run_date(run_date)

@@ -36,6 +36,12 @@ def formatted_trends(spark: SparkSession, root: str) -> DataFrame:
     return format_trends(read_table(spark, root, "trend_files"))
 
 
+def active_markets(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Each of ``rows`` once per active market (column ``geo``).  Markets are a fixed list of locales."""
+    geos = sorted({r["geo"] for r in read_table(spark, root, "markets").where("active").select("geo").collect()})
+    return rows.withColumn("geo", F.explode(F.array(*[F.lit(g) for g in geos]).cast("array<string>")))
+
+
 def parse_run_date(value: str | dt.date) -> dt.date:
     """A run date given as text (yyyy-M-d accepted) or a date; anything else raises."""
     if isinstance(value, dt.date):

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmatch.operators import forecast, interest, phrases
+from trendmatch.operators import forecast, interest, phrases, relevance, reports, spelling
+from trendmatch.operators.terms import MIN_TERM_LENGTH, clean_keyword_tokens, keyword_counts, selected_kinds
 from trendmatch.plans.enrichment import enriched_catalog
-from trendmatch.plans.inputs import DEFAULT_GEO, clean_scores, snapshots
+from trendmatch.plans.inputs import DEFAULT_GEO, active_markets, clean_scores, feed, formatted_trends, snapshots
 from trendmatch.session import checkpoint_root, work_dir
+from trendmatch.sinks.upsert import best_per_key
 from trendmatch.sources.tables import read_table
 
 
@@ -68,3 +70,42 @@ def forecast_interest(spark: SparkSession, root: str, out: str | None = None) ->
     series = scaled.where(F.col("term") != F.lit(anchor))
     forecast.coming_weeks(series, last_day).write.mode("overwrite").parquet(path)
     return forecast.backtest(series, last_day)
+
+def _latest_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The latest catalog's keywords, with the number of products that carry each."""
+    tokens = clean_keyword_tokens(_latest_run(spark, root)).where(F.length("term") >= MIN_TERM_LENGTH)
+    return tokens.groupBy("term").agg(F.countDistinct("row_ord").alias("products"))
+
+
+def plan_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that get every catalog keyword scored in every active market on the anchor's scale, longest unscored first."""
+    scores = read_table(spark, root, "interest_scores")
+    anchor = interest.most_asked_term(scores)
+    keywords = _latest_keywords(spark, root).where(~F.col("term").eqNullSafe(F.lit(anchor)))
+    last = (scores.where(F.col("score").isNotNull()).groupBy("geo", F.lower("term").alias("term"))
+            .agg(F.max("obs_date").alias("last_scored")))
+    return interest.plan_score_requests(active_markets(spark, root, keywords), last)
+
+
+def closest_scored_terms(spark: SparkSession, root: str) -> DataFrame:
+    """For each catalog keyword and active market without interest, the scored term spelled most like it, to repair spellings."""
+    checkpoint_root(spark)
+    scored = interest.mean_interest(anchor_scaled_scores(spark, root)).checkpoint(eager=True)
+    keywords = active_markets(spark, root, _latest_keywords(spark, root).select("term"))
+    return spelling.closest_terms(keywords.join(scored, ["geo", "term"], "left_anti").select("geo", "term"), scored)
+
+
+def landing_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each searched term, the ``k`` current products whose name, category and description fit it best."""
+    terms = read_table(spark, root, "interest_scores").select(F.lower("term").alias("term")).distinct()
+    current = best_per_key(feed(spark, root), ["article_no"], ["feed_date", "row_ord"])
+    texts = current.select("article_no", F.concat_ws(" ", "name", "category", "short_description").alias("text"))
+    return relevance.best_texts(terms, texts, k)
+
+
+def keyword_interest_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and market, how the selected terms that are categories score against those that are keywords."""
+    catalog = snapshots(spark, root)
+    kinds = selected_kinds(keyword_counts(clean_keyword_tokens(catalog)), catalog)
+    pairs = read_table(spark, root, "trend_files").select("run_date", "geo").distinct()
+    return reports.keyword_interest_by_category(kinds, pairs, formatted_trends(spark, root))

@@ -7,17 +7,21 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendmatch.operators import matching, publish, reports, terms
-from trendmatch.plans.inputs import (DEFAULT_GEO, iso, latest_run_with_scores, latest_run_with_trends,
+from trendmatch.operators import matching, publish, reports
+from trendmatch.operators.scores import recorded_run_scores
+from trendmatch.operators.terms import select_search_terms
+from trendmatch.plans.inputs import (DEFAULT_GEO, active_markets, iso, latest_run_with_scores, latest_run_with_trends,
                                      parse_run_date, snapshots)
 from trendmatch.plans.trends import match_main_terms_scores
-from trendmatch.session import work_dir
+from trendmatch.session import checkpoint_root, work_dir
 from trendmatch.sinks.files import replace_partitions, write_snapshot
 from trendmatch.sinks.upsert import Ledger, has_table
 from trendmatch.sources import trend_files as tf
 from trendmatch.sources.tables import read_table
 
 HISTORY_COLUMNS = ["geo"] + matching.COMBINED_COLUMNS
+STORED_HISTORY = ("name string, category string, seo_keyword string, matched_keyword string, trend_score bigint, date string, "
+                  "run_date date, geo string")
 
 
 def _run_inputs(spark: SparkSession, root: str, run_date, geo: str):
@@ -136,6 +140,33 @@ def backfill_match_history(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
+def fill_match_gaps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Match the runs whose trend file is missing, unreadable or without scores, using recorded provider answers.
+
+    Every stored run should have scores for every active market.  The rows of pairs that lack them go to ``out/rows``, laid out
+    as ``backfill_match_history`` does, so both can share a folder; other pairs' rows there stay as they are.
+    Pairs for which the provider recorded nothing usable either are listed in ``out/open_gaps``.
+    Returns the recovered rows.
+    """
+    checkpoint_root(spark)
+    out = out or work_dir(spark, "filled_gaps")
+    pair = ["run_date", "geo"]
+    catalog = snapshots(spark, root)
+    scored = tf.format_trends(read_table(spark, root, "trend_files")).where(F.col("trend_score").isNotNull()).select(*pair)
+    expected = active_markets(spark, root, catalog.select("run_date").distinct())
+    gaps = expected.join(scored.distinct(), pair, "left_anti").checkpoint(eager=True)
+
+    catalog = catalog.join(gaps.select("run_date").distinct(), "run_date", "left_semi")
+    answers = read_table(spark, root, "interest_scores").join(gaps, pair, "left_semi")
+    scores = recorded_run_scores(answers, select_search_terms(catalog))
+    rows = matching.match_products(catalog, scores, score_keys=("run_date", "geo"))
+    path = os.path.join(out, "rows")
+    replace_partitions(rows.select(*matching.COMBINED_COLUMNS, *pair), gaps, path, pair)
+    stored = spark.read.schema(STORED_HISTORY).parquet(path).join(gaps, pair, "left_semi")
+    gaps.join(stored.select(*pair).distinct(), pair, "left_anti").write.mode("overwrite").json(os.path.join(out, "open_gaps"))
+    return stored.select(*HISTORY_COLUMNS)
+
+
 def publish_documents(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_GEO,
                       index: str = publish.DEFAULT_INDEX, tokenizer: str = "raw") -> DataFrame:
     """Search documents of one run's matched rows with stable ids."""
@@ -185,31 +216,9 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 3,
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows at each stage of the daily job per (run_date, geo) pair on record; empty stages count 0."""
-    snap = snapshots(spark, root)
+    checkpoint_root(spark)
     files = read_table(spark, root, "trend_files")
-    pairs = snap.select("run_date").distinct().join(files.select("run_date", "geo").distinct(), "run_date")
-    per_run = [
-        ("snapshot_rows", snap.groupBy("run_date").count()),
-        ("clean_tokens", terms.clean_keyword_tokens(snap).groupBy("run_date").count()),
-        ("terms_selected", terms.select_search_terms(snap).groupBy("run_date").count()),
-    ]
-    scores = tf.format_trends(files)
-    matched = matching.match_products(snap, scores, score_keys=("run_date", "geo"))
-    per_pair = [
-        ("score_rows", scores.groupBy("run_date", "geo").count()),
-        ("matched_rows", matched.groupBy("run_date", "geo").count()),
-    ]
-    out = pairs
-    for name, counts in per_run:
-        out = out.join(counts.withColumnRenamed("count", name), "run_date", "left")
-    for name, counts in per_pair:
-        out = out.join(counts.withColumnRenamed("count", name), ["run_date", "geo"], "left")
-    # every matched row becomes one search document
-    out = out.withColumn("documents", F.col("matched_rows"))
-    stages = [n for n, _ in per_run + per_pair] + ["documents"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("n"))
-                                  for s in stages]))
-    return out.select("run_date", "geo", stacked.alias("_s")).select("run_date", "geo", "_s.stage", "_s.n")
+    return reports.run_counts(snapshots(spark, root), files.select("run_date", "geo").distinct(), tf.format_trends(files))
 
 
 def category_match_rate(spark: SparkSession, root: str) -> DataFrame:

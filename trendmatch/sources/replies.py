@@ -69,12 +69,13 @@ def parse_model_replies(keyword_replies: DataFrame) -> DataFrame:
     return reply_entries(keyword_replies)
 
 
-def chosen_answers(keyword_replies: DataFrame) -> DataFrame:
+def chosen_answers(keyword_replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per batch_start, the answer with the highest attempt (ties: latest received_at, then largest reply_id).
 
     One aggregation; the answer text travels in the aggregate so no join back is needed.
     """
-    best = F.max(F.struct("attempt", "received_at", "reply_id", "batch_rows", "reply", "feed_date"))
+    best = F.max(F.struct("attempt", "received_at", "reply_id", "batch_rows", "reply", "feed_date", *keep))
     return (keyword_replies.groupBy("batch_start").agg(best.alias("_m"))
             .select("batch_start", "_m.attempt", "_m.received_at", "_m.reply_id",
-                    "_m.batch_rows", "_m.reply", "_m.feed_date"))
+                    "_m.batch_rows", "_m.reply", "_m.feed_date",
+                    *[f"_m.{c}" for c in keep]))
