@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -117,6 +118,50 @@ def test_model_that_never_answers_leaves_nulls(spark):
     assert len(enriched) == 2 and all(r.seo_keyword is None for r in enriched)
 
 
+class Breakdown(BaseException):
+    """Not an ``Exception``: it isn't tried again but ends the task."""
+
+
+class LoggingModel:
+    """Made up for the test: notes each prompt in a folder, and breaks down at the prompt about line 7 while a file says so."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def generate(self, model, prompt):
+        if "line 7" in prompt and os.path.exists(os.path.join(self.folder, "broken")):
+            raise Breakdown
+        with open(os.path.join(self.folder, "asked"), "a") as log:
+            log.write(prompt + "\n")
+        return None if "line 3" in prompt else '{"1": "lit"}'
+
+
+def test_a_stopped_run_asks_only_for_the_rest(spark, scratch):
+    path, broken = os.path.join(scratch, "answers"), os.path.join(scratch, "broken")
+    prompts = spark.createDataFrame([(None, n, 1, f"line {n}") for n in range(10)], "feed_date date, first_row_ord long, n int, input_text string")
+
+    def answers():
+        return model_client.recorded_answers(prompts, lambda: LoggingModel(scratch), "m", path, instruction="", prompts_per_group=2,
+                                             sleep=lambda s: None, concurrency=1).collect()
+
+    def asked():
+        with open(os.path.join(scratch, "asked")) as log:
+            return Counter(log.read().splitlines())
+
+    open(broken, "w").close()
+    with pytest.raises(Exception):
+        answers()
+    stored = {r["batch_start"] for r in spark.read.parquet(path).collect()}
+    assert 0 < len(stored) < 10
+    os.remove(broken)
+    found = answers()
+    assert Counter(r["batch_start"] for r in found) == {n: 3 if n == 3 else 1 for n in range(10)}
+    assert all(asked()[f"line {n}"] == 1 for n in stored - {3})
+    before = asked()
+    assert sorted(r["reply_id"] for r in answers()) == sorted(r["reply_id"] for r in found)
+    assert asked() - before == {"line 3": 3}  # only the prompt that never got an answer
+
+
 class RateLimitedProvider:
     """Made up for the test: answers every call with a rate limit."""
 

@@ -54,8 +54,8 @@ def daily_run(spark: SparkSession, root: str, run_date=None, geo: str = DEFAULT_
     pending = enrich.resume_enrichment(enrich.attach_keywords(lines, mappings)).checkpoint(eager=True)
     counts.append(("pending_lines", pending.count()))
     if model_client_factory is not None and not pending.isEmpty():
-        replies = model_client.call_model(enrich.pending_prompts(pending), model_client_factory, model, sleep=sleep)
-        stored = model_client.record_replies(replies, os.path.join(out, "model_replies"))
+        stored = model_client.recorded_answers(enrich.pending_prompts(pending), model_client_factory, model,
+                                               os.path.join(out, "model_replies"), sleep=sleep)
         fresh = (enrich.map_answers_by_position(stored, pending).where(F.col("seo_keyword").isNotNull())
                  .checkpoint(eager=True))
         fresh.write.mode("append").parquet(kept)

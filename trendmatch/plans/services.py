@@ -27,12 +27,14 @@ from trendmatch.sources.tables import read_table
 def call_model(spark: SparkSession, root: str, client_factory: Callable[[], object], model: str,
                out: str | None = None, tries: int = 3, delay_s: float = 5.0, concurrency: int = 5,
                sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Send every batch prompt of the feed to the model and return the recorded answers."""
+    """Send every batch prompt of the feed to the model and return the recorded answers.
+
+    Run again with the same ``out`` after a failure, it sends only the prompts that are left.
+    """
     lines = feed(spark, root)
     prompts = enrich.build_prompts(lines, enrich.batch_products(lines))
-    replies = model_client.call_model(prompts, client_factory, model, tries=tries, delay_s=delay_s,
-                                      concurrency=concurrency, sleep=sleep)
-    return model_client.record_replies(replies, out or work_dir(spark, "model_replies"))
+    return model_client.recorded_answers(prompts, client_factory, model, out or work_dir(spark, "model_replies"), tries=tries,
+                                         delay_s=delay_s, concurrency=concurrency, sleep=sleep)
 
 
 def generate_keywords_with_model(spark: SparkSession, root: str, client_factory: Callable[[], object], model: str,
@@ -46,9 +48,7 @@ def generate_keywords_with_model(spark: SparkSession, root: str, client_factory:
     lines = feed(spark, root)
     batches = enrich.batch_products(lines)
     prompts = enrich.build_prompts(lines, batches)
-    recorded = model_client.record_replies(
-        model_client.call_model(prompts, client_factory, model, **call_options),
-        out or work_dir(spark, "model_replies"))
+    recorded = model_client.recorded_answers(prompts, client_factory, model, out or work_dir(spark, "model_replies"), **call_options)
     positions = (batches.join(prompts.select("feed_date", "batch_no", "first_row_ord"), ["feed_date", "batch_no"])
                  .select(F.col("first_row_ord").alias("batch_id"), "pos", "row_ord"))
     return enrich.attach_keywords(lines, enrich.map_answers_by_position(recorded, positions))
