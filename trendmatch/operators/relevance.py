@@ -10,6 +10,7 @@ from trendmatch.session import checkpoint_root
 
 SATURATION = 1.2  # how fast repeated words stop adding (k1)
 LENGTH_SHARE = 0.75  # how much longer texts count for less (b)
+PARTS = 16  # tasks that share the texts of one word
 SLACK = 1e-5  # more than rounding can change
 
 
@@ -33,21 +34,27 @@ def best_texts(terms: DataFrame, texts: DataFrame, k: int = 10) -> DataFrame:
     the first ``k``: a word's own ``k`` best texts set the least relevance that counts, and a text's weight for one word plus
     the other words' best weights is the most that it can reach.  Rows below that are dropped inside the join.
     """
-    checkpoint_root(terms.sparkSession)
-    asked = (terms.select("term", F.array_sort(F.array_distinct(words("term"))).alias("wanted"))
-             .where(F.size("wanted") > 0).distinct().checkpoint(eager=True))
-    by_word = asked.select("wanted").distinct().select("wanted", F.explode("wanted").alias("word"))
+    spark = terms.sparkSession
+    checkpoint_root(spark)
+    asked = (terms.distinct().select("term", F.monotonically_increasing_id().alias("id"), F.array_distinct(words("term")).alias("_wanted"))
+             .checkpoint(eager=True))
+    by_word = asked.select("id", F.explode("_wanted").alias("word"))
     weights = word_weights(texts).join(by_word.select("word").distinct(), "word", "left_semi").checkpoint(eager=True)
 
     best = Window.partitionBy("word").orderBy(F.desc("weight"))
     bounds = (weights.select("word", "weight", F.row_number().over(best).alias("_at")).where(F.col("_at") <= k)
               .groupBy("word").agg(F.max("weight").alias("_most"), F.coalesce(F.max(F.when(F.col("_at") == k, F.col("weight"))), F.lit(0.0)).alias("_kth")))
     known = by_word.join(bounds, "word")
-    reach = known.groupBy("wanted").agg(F.sum("_most").alias("_all"), F.max("_kth").alias("_least"))
-    needed = known.join(reach, "wanted").select(
-        "wanted", "word", (F.col("_least") - (F.col("_all") - F.col("_most")) - SLACK).alias("_needed"))
-    scored = (needed.join(weights, (needed["word"] == weights["word"]) & (weights["weight"] >= needed["_needed"]))
-              .groupBy("wanted", "article_no").agg(F.round(F.sum("weight"), 6).alias("relevance")))
-    order = Window.partitionBy("wanted").orderBy(F.desc("relevance"), "article_no")
+    reach = known.groupBy("id").agg(F.sum("_most").alias("_all"), F.max("_kth").alias("_least"))
+    needed = known.join(reach, "id").select("id", "word", (F.col("_least") - (F.col("_all") - F.col("_most")) - SLACK).alias("_needed"))
+
+    # the texts of a word are dealt over several tasks, as many however small the input is: the join makes it large
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ["word", "_part"]
+    needed = needed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).repartition(tasks, *dealt)
+    weights = weights.withColumn("_part", F.pmod(F.xxhash64("article_no"), F.lit(PARTS)).cast("int")).repartition(tasks, *dealt)
+    scored = (needed.join(weights, dealt).where(F.col("weight") >= F.col("_needed"))
+              .groupBy("id", "article_no").agg(F.round(F.sum("weight"), 6).alias("relevance")))
+    order = Window.partitionBy("id").orderBy(F.desc("relevance"), "article_no")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return asked.join(ranked, "wanted").select("term", "rank", "article_no", "relevance")
+    return asked.join(ranked, "id").select("term", "rank", "article_no", "relevance")
