@@ -70,6 +70,17 @@ def test_missed_terms_equal_a_plain_loop(spark):
     assert phrases.missed_search_terms(enriched, spark.createDataFrame([], "term string")).count() == 0
 
 
+@pytest.mark.parametrize("few", [100, 0])
+def test_phrases_of_all_lines_are_never_broadcast(spark, monkeypatch, few):
+    monkeypatch.setattr(phrases, "FEW_TERMS", few)
+    # by Spark's estimate, these lines are small and the terms are not
+    lines = spark.range(3).selectExpr("id as row_ord", "'a' as article_no", "'un lit double' as short_description", "'sofa' as seo_keyword")
+    found = phrases.missed_search_terms(lines, spark.createDataFrame([("lit",), ("sofa",)], "term string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" not in plan and ("BuildRight" if few else "SortMergeJoin") in plan
+    assert sorted((r["row_ord"], r["term"]) for r in found.collect()) == [(n, "lit") for n in range(3)]
+
+
 def test_suggestions(spark):
     lines = [(n, f"{k} confortable, modèle {n}", k) for n, k in enumerate(["lit double", "table basse", "lit double", "chaise"] * 15)]
     lines += [(100, "Une TABLE basse en pin", None), (101, "modèle inconnu", " , "), (102, None, None), (103, "", None), (110, "chaise", "x")]

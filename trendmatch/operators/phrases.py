@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from trendmatch.operators.terms import clean_keyword_tokens
 
+FEW_TERMS = 200_000  # so many take some tens of MB in each task
+
 
 def words(text: Column | str) -> Column:
     """The words of a text in order; NULL for a missing text."""
@@ -36,19 +38,21 @@ def missed_search_terms(enriched: DataFrame, terms: DataFrame) -> DataFrame:
     ``terms`` holds distinct ``term`` values and columns to carry along.  Terms without words are never mentioned.
     """
     asked = terms.withColumn("_words", words("term")).where(F.size("_words") > 0)
-    lengths = sorted(r[0] for r in asked.select(F.size("_words")).distinct().collect())  # a few: terms are short
+    counts = asked.groupBy(F.size("_words").alias("length")).count().collect()  # a few: terms are short
+    lengths = sorted(r["length"] for r in counts) or [1]
     asked = asked.withColumn("_phrase", F.array_join("_words", " ")).drop("_words")
-    if not lengths:
-        lengths = [1]
-    lines = (enriched.where(F.col("short_description").isNotNull())
-             .select("row_ord", "article_no", "seo_keyword", words("short_description").alias("_words"))
-             .select("row_ord", "article_no", "seo_keyword", F.explode(phrases(F.col("_words"), lengths)).alias("_phrase")))
+    # Spark can't tell how many phrases the lines hold, and might send all of these to every task
+    asked = asked.hint("broadcast" if sum(r["count"] for r in counts) <= FEW_TERMS else "merge")
 
     def padded(text: Column) -> Column:
         return F.concat(F.lit(" "), text, F.lit(" "))
 
-    missing = ~F.coalesce(F.contains(padded(F.array_join(words("seo_keyword"), " ")), padded(F.col("_phrase"))), F.lit(False))
-    return lines.join(asked, "_phrase").where(missing).drop("_phrase")
+    lines = (enriched.where(F.col("short_description").isNotNull())
+             .select("row_ord", "article_no", "seo_keyword", padded(F.array_join(words("seo_keyword"), " ")).alias("_known"),
+                     words("short_description").alias("_words"))
+             .select("row_ord", "article_no", "seo_keyword", "_known", F.explode(phrases(F.col("_words"), lengths)).alias("_phrase")))
+    missing = ~F.coalesce(F.contains("_known", padded(F.col("_phrase"))), F.lit(False))
+    return lines.join(asked, "_phrase").where(missing).drop("_phrase", "_known")
 
 
 def suggest_keywords(enriched: DataFrame, longest: int = 4, held_out: int = 10) -> DataFrame:
