@@ -29,6 +29,14 @@ def test_scores_are_scaled_by_the_anchor(spark):
     assert interest.anchor_scaled_scores(rows.limit(0)).count() == 0
 
 
+def test_more_scores_are_dealt_over_more_tasks(spark, monkeypatch):
+    rows = answers(spark, [(r, t, s) for r in range(20) for t, s in (("lit", 50.0), ("sofa", 100.0))])
+    monkeypatch.setattr(interest, "TASK_ROWS", 4)
+    found = interest.anchor_scaled_scores(rows, "lit")
+    assert re.search(r"hashpartitioning\(request_id#\d+L, 11\)", found._jdf.queryExecution().executedPlan().toString())
+    assert {r["term"]: (r["relative_interest"], r["requests"]) for r in found.collect()} == {"lit": (100.0, 20), "sofa": (200.0, 20)}
+
+
 def series(spark, values, geo="FR", term="lit"):
     return spark.createDataFrame([(geo, term, DAY + dt.timedelta(days=n), float(v), 1) for n, v in values],
                                  "geo string, term string, obs_date date, relative_interest double, requests long")

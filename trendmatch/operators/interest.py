@@ -17,6 +17,7 @@ from trendmatch.operators.terms import REQUEST_SIZE
 
 SERIES = ["geo", "term"]
 SAME = 1e-9  # values closer than this are equal
+TASK_ROWS = 250_000  # score rows that one task holds at a time
 
 
 def most_asked_term(interest_scores: DataFrame) -> str | None:
@@ -31,10 +32,11 @@ def anchor_scaled_scores(interest_scores: DataFrame, anchor: str | None = None)
 
     Only rows with a score count whose request has an anchor score above 0 for that market and day.
     The rows of a request are brought together once; removing repeated deliveries and finding
-    the anchor's score then need no further shuffle.
+    the anchor's score then need no further shuffle.  More rows are dealt over more tasks, so a task's memory stays the same.
     """
     anchor = most_asked_term(interest_scores) if anchor is None else anchor.lower()
-    rows = normalize_interest_scores(interest_scores.repartition("request_id").dropDuplicates())
+    tasks = interest_scores.count() // TASK_ROWS + 1
+    rows = normalize_interest_scores(interest_scores.repartition(tasks, "request_id").dropDuplicates())
     asked = Window.partitionBy("request_id", "geo", "obs_date")
     own = F.when((F.col("term") == F.lit(anchor)) & (F.col("trend_score") > 0), F.col("trend_score"))
     ratio = 100.0 * F.col("trend_score") / F.col("_anchor")
