@@ -130,6 +130,17 @@ def test_relevance_equals_scoring_every_text(spark):
     assert relevance.best_texts(spark.createDataFrame([("lit",)], "term string"), nothing).count() == 0
 
 
+def test_groups_of_texts_and_terms_give_the_best_of_all(spark, monkeypatch):
+    random.seed(7)
+    texts = [(f"{n:02d}" if n else None, " ".join(random.choices(["lit", "table", "bébé", "de"], k=n % 4))) for n in range(60)]
+    texts = spark.createDataFrame(texts, "article_no string, text string")
+    terms = spark.createDataFrame([(t,) for t in ("lit de bébé", "table", "de table", "lit", "bébé", "nothing")], "term string")
+    whole = {tuple(r) for r in relevance.best_texts(terms, texts, k=3).collect()}
+    for name, size in (("GROUP_TEXTS", 9), ("GROUP_TERMS", 2), ("SLICE", 4)):
+        monkeypatch.setattr(relevance, name, size)
+    assert {tuple(r) for r in relevance.best_texts(terms, texts, k=3).collect()} == whole and len(whole) == 15
+
+
 def test_gaps_are_filled_from_recorded_answers(spark, scratch):
     root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
     at = dt.datetime(2025, 3, 2)
