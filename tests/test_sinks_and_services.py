@@ -29,6 +29,15 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
         ("2", None, None, "", "a,b,c", "plain")]
 
 
+def test_many_csv_lines_are_shared_out_over_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 3)
+    path = os.path.join(scratch, "many.csv")
+    files.write_csv(spark.range(10).selectExpr("id", "concat('line\n', id) as text").coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    back = files.read_csv_text(spark, path, ["id", "text"])
+    assert sorted(tuple(r) for r in back.collect()) == [(str(n), f"line\n{n}") for n in range(10)]
+
+
 def test_snapshot_rerun_with_no_rows_empties_only_that_run(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "row_ord bigint, v string")
     files.write_snapshot(df, scratch, "catalog", "2024-01-01")
