@@ -37,6 +37,16 @@ def test_more_scores_are_dealt_over_more_tasks(spark, monkeypatch):
     assert {r["term"]: (r["relative_interest"], r["requests"]) for r in found.collect()} == {"lit": (100.0, 20), "sofa": (200.0, 20)}
 
 
+def test_requests_per_term_are_counted_in_more_tasks_for_more_scores(spark, monkeypatch):
+    rows = answers(spark, [(r, t, 50.0) for r in range(20) for t in ("lit", "LIT", "sofa")[r % 2:]])
+    monkeypatch.setattr(interest, "TASK_ROWS", 5)
+    found = interest.requests_per_term(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(request_id#\d+L, 11\)", plan)
+    assert dealt and "Aggregate" not in plan[dealt.end():]  # nothing is gathered while the files are read
+    assert {r["term"]: r["requests"] for r in found.collect()} == {"lit": 20, "sofa": 20}
+
+
 def series(spark, values, geo="FR", term="lit"):
     return spark.createDataFrame([(geo, term, DAY + dt.timedelta(days=n), float(v), 1) for n, v in values],
                                  "geo string, term string, obs_date date, relative_interest double, requests long")

@@ -20,10 +20,23 @@ SAME = 1e-9  # values closer than this are equal
 TASK_ROWS = 250_000  # score rows that one task holds at a time
 
 
+def _dealt_by_request(rows: DataFrame) -> DataFrame:
+    """``rows`` with each request in one task; more rows are dealt over more tasks, so a task's memory stays the same."""
+    return rows.repartition(rows.count() // TASK_ROWS + 1, "request_id")
+
+
+def requests_per_term(interest_scores: DataFrame) -> DataFrame:
+    """Per term, in lower case: the distinct requests that hold it.
+
+    A request's repeated terms are removed after its rows are brought together: a part of a file can hold many millions of requests.
+    """
+    held = _dealt_by_request(interest_scores.select("request_id", F.lower("term").alias("term"))).distinct()
+    return held.groupBy("term").agg(F.count("request_id").alias("requests"))
+
+
 def most_asked_term(interest_scores: DataFrame) -> str | None:
     """The term, in lower case, that the most requests hold; ties go to the first by code point."""
-    row = (interest_scores.select("request_id", F.lower("term").alias("term")).groupBy("term")
-           .agg(F.countDistinct("request_id").alias("n")).orderBy(F.desc("n"), "term").first())
+    row = requests_per_term(interest_scores).orderBy(F.desc("requests"), "term").first()
     return row and row["term"]
 
 
@@ -32,11 +45,10 @@ def anchor_scaled_scores(interest_scores: DataFrame, anchor: str | None = None)
 
     Only rows with a score count whose request has an anchor score above 0 for that market and day.
     The rows of a request are brought together once; removing repeated deliveries and finding
-    the anchor's score then need no further shuffle.  More rows are dealt over more tasks, so a task's memory stays the same.
+    the anchor's score then need no further shuffle.
     """
     anchor = most_asked_term(interest_scores) if anchor is None else anchor.lower()
-    tasks = interest_scores.count() // TASK_ROWS + 1
-    rows = normalize_interest_scores(interest_scores.repartition(tasks, "request_id").dropDuplicates())
+    rows = normalize_interest_scores(_dealt_by_request(interest_scores).dropDuplicates())
     asked = Window.partitionBy("request_id", "geo", "obs_date")
     own = F.when((F.col("term") == F.lit(anchor)) & (F.col("trend_score") > 0), F.col("trend_score"))
     ratio = 100.0 * F.col("trend_score") / F.col("_anchor")
