@@ -47,6 +47,18 @@ def test_requests_per_term_are_counted_in_more_tasks_for_more_scores(spark, monk
     assert {r["term"]: r["requests"] for r in found.collect()} == {"lit": 20, "sofa": 20}
 
 
+def test_rows_are_divided_before_they_are_dealt_over_many_tasks(spark, monkeypatch):
+    rows = answers(spark, [(r, t, s) for r in range(20) for t, s in (("lit", 50.0), ("sofa", 100.0))])
+    monkeypatch.setattr(interest, "TASK_ROWS", 4)
+    for most, steps in ((11, ["11"]), (3, ["11", "3"])):
+        monkeypatch.setattr(interest, "DIRECT_TASKS", most)
+        found = interest.anchor_scaled_scores(rows, "lit")
+        for dealt in (found, interest.requests_per_term(rows)):
+            plan = dealt._jdf.queryExecution().executedPlan().toString()
+            assert re.findall(r"hashpartitioning\(request_id#\d+L, (\d+)\)", plan) == steps
+        assert {r["term"]: (r["relative_interest"], r["requests"]) for r in found.collect()} == {"lit": (100.0, 20), "sofa": (200.0, 20)}
+
+
 def series(spark, values, geo="FR", term="lit"):
     return spark.createDataFrame([(geo, term, DAY + dt.timedelta(days=n), float(v), 1) for n, v in values],
                                  "geo string, term string, obs_date date, relative_interest double, requests long")

@@ -18,11 +18,19 @@ from trendmatch.operators.terms import REQUEST_SIZE
 SERIES = ["geo", "term"]
 SAME = 1e-9  # values closer than this are equal
 TASK_ROWS = 250_000  # score rows that one task holds at a time
+DIRECT_TASKS = 200  # up to so many tasks, Spark by default writes rows straight to each one's file; for more, it gathers them in memory
 
 
 def _dealt_by_request(rows: DataFrame) -> DataFrame:
-    """``rows`` with each request in one task; more rows are dealt over more tasks, so a task's memory stays the same."""
-    return rows.repartition(rows.count() // TASK_ROWS + 1, "request_id")
+    """``rows`` with each request in one task; more rows are dealt over more tasks, so a task's memory stays the same.
+
+    A part of a file can hold many millions of rows.  Before they are dealt over many tasks, they are therefore divided among fewer.
+    """
+    tasks = rows.count() // TASK_ROWS + 1
+    if tasks > DIRECT_TASKS:
+        # always true; without a step between them, Spark would drop the first of two repartitions
+        rows = rows.repartition(DIRECT_TASKS, "request_id").where(F.spark_partition_id() >= 0)
+    return rows.repartition(tasks, "request_id")
 
 
 def requests_per_term(interest_scores: DataFrame) -> DataFrame:
